@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import features as feat
 from macropanel.operators import indices, sheets
-from macropanel.session import ensure_checkpoint_dir
+from macropanel.session import ensure_checkpoint_dir, ship_package
 from macropanel.sources.tables import read_table
 
 _PANELS: dict[tuple[int, str], "Panel"] = {}
@@ -99,5 +99,6 @@ def panel(spark: SparkSession, folder: str) -> Panel:
     """The shared :class:`Panel` of ``folder`` for this session."""
     key = (id(spark.sparkContext), os.path.abspath(folder) if "://" not in folder else folder)
     if key not in _PANELS:
+        ship_package(spark)
         _PANELS[key] = Panel(spark, folder)
     return _PANELS[key]
