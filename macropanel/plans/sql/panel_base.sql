@@ -126,3 +126,70 @@ review_current AS (
     WHERE error IS NULL AND stated_emphasis IS NOT NULL AND agreement_verdict IS NOT NULL AND summary IS NOT NULL AND explanation IS NOT NULL
   ) WHERE k = 1
 )
+,
+catalog_years AS (
+  SELECT catalog_id, series_id, crawled_at,
+         unnest(map_entries(CAST(json_transform(catalog_json, '"MAP(VARCHAR, STRUCT(text VARCHAR, href VARCHAR)[])"')
+                                 AS MAP(VARCHAR, STRUCT(text VARCHAR, href VARCHAR)[])))) AS e
+  FROM link_catalogs
+),
+flat_links AS (
+  SELECT catalog_id, series_id, e.key AS fiscal_year, CAST(i - 1 AS INTEGER) AS pos, e.value[i].text AS text, e.value[i].href AS href
+  FROM catalog_years, range(1, len(e.value) + 1) r(i)
+),
+latest_catalog AS (
+  SELECT catalog_id FROM (
+    SELECT catalog_id, row_number() OVER (PARTITION BY series_id ORDER BY crawled_at DESC, catalog_id DESC) AS k FROM link_catalogs
+  ) WHERE k = 1
+),
+current_links AS (
+  SELECT series_id, fiscal_year, pos, text, href FROM flat_links WHERE catalog_id IN (SELECT catalog_id FROM latest_catalog)
+),
+link_parts AS (
+  SELECT *,
+    regexp_extract_all(text, '(January|February|March|April|May|June|July|August|September|October|November|December)\s+(.*?),?\s*(\d{4})', 1)[-1] AS lm,
+    regexp_extract_all(text, '(January|February|March|April|May|June|July|August|September|October|November|December)\s+(.*?),?\s*(\d{4})', 2)[-1] AS lmid,
+    regexp_extract_all(text, '(January|February|March|April|May|June|July|August|September|October|November|December)\s+(.*?),?\s*(\d{4})', 3)[-1] AS ly
+  FROM current_links
+),
+dated_links AS (
+  SELECT series_id, fiscal_year, pos, text, href,
+    CAST(try_strptime(lm || ' ' || CAST(list_max(list_transform(regexp_extract_all(lmid, '(\d{1,2})', 1), lambda d: CAST(d AS INTEGER))) AS VARCHAR) || ' ' || ly,
+                      '%B %d %Y') AS DATE) AS link_date
+  FROM link_parts
+),
+meetings AS (SELECT DISTINCT series_id, date AS meeting_date FROM decision_events),
+nearest AS (
+  SELECT series_id, fiscal_year, pos, meeting_date, CAST(gap AS INTEGER) AS gap_days, text AS scraped_text, href AS url FROM (
+    SELECT l.*, m.meeting_date, date_diff('day', l.link_date, m.meeting_date) AS gap,
+           row_number() OVER (PARTITION BY l.series_id, l.fiscal_year, l.pos
+                              ORDER BY abs(date_diff('day', l.link_date, m.meeting_date)), m.meeting_date) AS k
+    FROM dated_links l JOIN meetings m ON m.series_id = l.series_id AND abs(date_diff('day', l.link_date, m.meeting_date)) <= 5
+  ) WHERE k = 1
+),
+page_body AS (
+  SELECT page_id, series_id, url, fetched_at,
+    regexp_replace(CASE WHEN regexp_matches(html, '(?i)<body\b') THEN regexp_extract(html, '(?is)<body\b[^>]*>(.*)$', 1) ELSE html END,
+                   '(?is)</body\s*>.*$', '') AS b
+  FROM minutes_pages WHERE http_status = 200
+),
+page_text AS (
+  SELECT page_id, series_id, url, fetched_at,
+    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+      regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(b,
+        '(?s)<!--.*?-->', '', 'g'), '(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'), '(?is)<style\b[^>]*>.*?</style\s*>', '', 'g'),
+        '(?i)</(p|div|li|h[1-6]|tr)\s*>|<br\s*/?>', chr(10), 'g'), '(?s)<[^>]*>', '', 'g'),
+      '&nbsp;', chr(160)), '&#160;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#34;', '"'), '&apos;', ''''),
+      '&#39;', ''''), '&ndash;', chr(8211)), '&mdash;', chr(8212)), '&copy;', chr(169)), '&amp;', '&') AS text
+  FROM page_body
+),
+clean_pages AS (
+  SELECT page_id, series_id, url, fetched_at,
+    array_to_string(list_filter(
+      list_transform(string_split(text, chr(10)), lambda s: regexp_replace(s, '^[\s\x{00a0}\x{feff}]+|[\s\x{00a0}\x{feff}]+$', '', 'g')),
+      lambda s: s <> '' AND len(list_filter(['jump to content', 'select language', 'search this site', 'site map', 'terms of use',
+                                             'text size', 'high contrast view', 'print page', 'follow the office',
+                                             'page last refreshed', 'central panel office'], lambda p: contains(lower(s), p))) = 0
+    ), chr(10)) AS clean_text
+  FROM page_text
+)
