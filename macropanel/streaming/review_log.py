@@ -19,7 +19,7 @@ def start_review_ingest(
     spark: SparkSession, incoming: str, log_dir: str, checkpoint: str, available_now: bool = False, interval: str = "30 seconds"
 ) -> StreamingQuery:
     """Start appending new attempt files from ``incoming`` to the log at ``log_dir``."""
-    attempts = spark.readStream.schema(SCHEMAS["review_log"]).parquet(incoming)
+    attempts = spark.readStream.schema(SCHEMAS["review_log"]).option("recursiveFileLookup", True).parquet(incoming)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(log_dir)
