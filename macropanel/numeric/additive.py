@@ -82,33 +82,37 @@ def _polish(H, b, l1, x):
     return None
 
 
-def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10):
-    """FISTA for 0.5 th'Gth - b'th + 0.5 sum ridge th^2 + sum l1 |th| (with restarts)."""
+def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_every=25):
+    """Minimise ``0.5 th'Hth - b'th + sum l1 |th|`` with ``H = G + diag(ridge)``.
+
+    Accelerated proximal gradient (with restarts) finds the support; every ``polish_every`` steps the
+    exact solution on that support is tried and returned once it meets the optimality conditions.
+    """
     H = G + np.diag(ridge)
     L = float(np.linalg.eigvalsh(H).max())
+
+    def value(v):
+        return 0.5 * v @ H @ v - b @ v + np.abs(l1 * v).sum()
+
     x, z, tk = theta.copy(), theta.copy(), 1.0
     prev = np.inf
-    for _ in range(iters):
-        grad = H @ z - b
-        u = z - grad / L
+    for it in range(1, iters + 1):
+        u = z - (H @ z - b) / L
         x_new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
-        val = 0.5 * x_new @ H @ x_new - b @ x_new + np.abs(l1 * x_new).sum()
+        val = value(x_new)
         if val > prev:
             z, tk = x.copy(), 1.0
             continue
         t_new = (1 + np.sqrt(1 + 4 * tk * tk)) / 2
         z = x_new + (tk - 1) / t_new * (x_new - x)
-        if np.max(np.abs(x_new - x)) < tol:
-            x = x_new
-            break
+        done = np.max(np.abs(x_new - x)) < tol
         x, tk, prev = x_new, t_new, val
-    exact = _polish(H, b, l1, x)
-    if exact is not None:
-        def value(v):
-            return 0.5 * v @ H @ v - b @ v + np.abs(l1 * v).sum()
-
-        if value(exact) <= value(x) + 1e-12:
-            return exact
+        if done or it % polish_every == 0:
+            exact = _polish(H, b, l1, x)
+            if exact is not None and value(exact) <= val + 1e-12:
+                return exact
+            if done:
+                break
     return x
 
 

@@ -12,23 +12,23 @@ import numpy as np
 
 
 def _best_split(X: np.ndarray, g: np.ndarray, h: np.ndarray, lam: float, min_child_weight: float):
+    """Best (gain, feature, threshold) over all features at once; ties go to the earlier feature and value."""
     G, H = g.sum(), h.sum()
     parent = G * G / (H + lam)
-    best = (1e-6, None, None)  # smallest gain worth a split
-    for j in range(X.shape[1]):
-        order = np.argsort(X[:, j], kind="mergesort")
-        xs, gs, hs = X[order, j], g[order], h[order]
-        gl, hl = np.cumsum(gs)[:-1], np.cumsum(hs)[:-1]
-        distinct = xs[1:] > xs[:-1]
-        ok = distinct & (hl >= min_child_weight) & ((H - hl) >= min_child_weight)
-        if not ok.any():
-            continue
-        gain = 0.5 * (gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - parent)
-        gain = np.where(ok, gain, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > best[0]:
-            best = (float(gain[k]), j, float((xs[k] + xs[k + 1]) / 2.0))
-    return best
+    order = np.argsort(X, axis=0, kind="mergesort")
+    xs = np.take_along_axis(X, order, axis=0)
+    gl = np.cumsum(g[order], axis=0)[:-1]
+    hl = np.cumsum(h[order], axis=0)[:-1]
+    ok = (xs[1:] > xs[:-1]) & (hl >= min_child_weight) & ((H - hl) >= min_child_weight)
+    gain = 0.5 * (gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - parent)
+    gain = np.where(ok, gain, -np.inf)
+    best_k = np.argmax(gain, axis=0)
+    best_gain = gain[best_k, np.arange(X.shape[1])]
+    j = int(np.argmax(best_gain))
+    if not best_gain[j] > 1e-6:  # smallest gain worth a split
+        return 0.0, None, None
+    k = int(best_k[j])
+    return float(best_gain[j]), j, float((xs[k, j] + xs[k + 1, j]) / 2.0)
 
 
 def fit_tree(X, g, h, depth: int, lam: float, min_child_weight: float, eta: float):

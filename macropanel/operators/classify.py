@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from macropanel.session import spread_by
 from pyspark.sql import types as T
 
 from macropanel.numeric.boosting import fit_boosted
@@ -100,7 +102,7 @@ def _fit_logistic_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_logistic_folds(scaled: DataFrame) -> DataFrame:
     """One logistic model per series and fold, fitted on the scaled training rows."""
     train = scaled.filter(F.col("role") == "train").select("series_id", "fold", "is_hike", *[f"z_{c}" for c in FEATURES])
-    return train.groupBy("series_id", "fold").applyInPandas(_fit_logistic_group, LOGISTIC_SCHEMA)
+    return spread_by(train, "series_id", "fold").groupBy("series_id", "fold").applyInPandas(_fit_logistic_group, LOGISTIC_SCHEMA)
 
 
 def logistic_classifier(scaled: DataFrame, models: DataFrame) -> DataFrame:
@@ -139,21 +141,25 @@ def _fit_boosted_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_boosted_models(rows: DataFrame, fold_col: Column | None = None) -> DataFrame:
     """One boosted model per series and fold (``fold`` 0 for a model fitted on all rows)."""
     rows = rows.withColumn("fold", fold_col if fold_col is not None else F.col("fold"))
-    return rows.select("series_id", "fold", "is_hike", *FEATURES).groupBy("series_id", "fold").applyInPandas(
-        _fit_boosted_group, BOOSTED_SCHEMA
-    )
+    rows = spread_by(rows.select("series_id", "fold", "is_hike", *FEATURES), "series_id", "fold")
+    return rows.groupBy("series_id", "fold").applyInPandas(_fit_boosted_group, BOOSTED_SCHEMA)
 
 
 def tree_margin(trees: Column, x: Column, depth: int = 3) -> Column:
-    """Sum of leaf values reached by feature vector ``x`` in every tree (no start margin)."""
+    """Sum of leaf values reached by feature vector ``x`` in every tree (no start margin).
+
+    Each tree is walked with a small loop (one comparison per level), so the expression stays the same
+    size whatever the depth and no comparison is evaluated twice.
+    """
+    n_internal = 2**depth - 1
 
     def leaf_value(tree: Column) -> Column:
-        node = F.lit(0)
-        for _ in range(depth):
+        def step(node, _):
             feat = F.element_at(tree["feature"], node + 1)
-            right = (F.element_at(x, feat + 1) >= F.element_at(tree["threshold"], node + 1)).cast("int")
-            node = node * 2 + 1 + right
-        return F.element_at(tree["leaf"], node - (2**depth - 1) + 1)
+            return node * 2 + 1 + (F.element_at(x, feat + 1) >= F.element_at(tree["threshold"], node + 1)).cast("int")
+
+        node = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
+        return F.element_at(tree["leaf"], node - n_internal + 1)
 
     return F.aggregate(trees, F.lit(0.0), lambda acc, tree: acc + leaf_value(tree))
 

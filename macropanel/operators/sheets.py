@@ -16,7 +16,7 @@ all rows, so the start is found by aggregation instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.parsing import (
@@ -37,8 +37,13 @@ COMPONENT_LABELS = {
 
 
 def non_blank_rows(cells: DataFrame) -> DataFrame:
-    """Rows after the header (row 0) that have at least one non-blank cell."""
-    return cells.filter(F.col("row_no") > 0).filter(F.exists("cells", lambda x: ~is_blank(x)))
+    """Rows after the header (row 0) that have at least one non-blank cell.
+
+    The cells are joined (nulls skip) and searched once for a character that is not white space, which
+    is one regular-expression test per row instead of one per cell.
+    """
+    has_text = F.array_join("cells", "").rlike(r"(?U)[^\s\u00a0\ufeff]")
+    return cells.filter(F.col("row_no") > 0).filter(F.coalesce(has_text, F.lit(False)))
 
 
 def data_start(non_blank: DataFrame, skip: int) -> DataFrame:
@@ -67,10 +72,15 @@ def data_start(non_blank: DataFrame, skip: int) -> DataFrame:
     return ranked.filter(F.col("k") == skip).select("path", F.col("row_no").alias("start_row"))
 
 
-def sheet_data_rows(cells: DataFrame, skip: int) -> DataFrame:
-    """Non-blank rows after the header and the first ``skip`` non-blank title rows of each sheet."""
-    rows = non_blank_rows(cells)
-    start = data_start(rows, skip)
+def sheet_data_rows(cells: DataFrame, skip: int, keep: Column | None = None) -> DataFrame:
+    """Non-blank rows after the header and the first ``skip`` non-blank title rows of each sheet.
+
+    ``keep`` optionally narrows the rows returned (for example to wanted labels); any row it keeps must
+    be non-blank, so the blank-row test then runs only where the data start is found.
+    """
+    start = data_start(non_blank_rows(cells), skip)
+    rows = cells.filter(F.col("row_no") > 0)
+    rows = rows.filter(keep) if keep is not None else non_blank_rows(cells)
     return rows.join(start, "path").filter(F.col("row_no") > F.col("start_row")).drop("start_row")
 
 
@@ -83,7 +93,7 @@ def index_observations(index_cells: DataFrame, skip: int = 4, labels: dict[str,
     """
     labels = labels or COMPONENT_LABELS
     mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
-    rows = sheet_data_rows(index_cells, skip)
+    rows = sheet_data_rows(index_cells, skip, keep=F.get("cells", 2).isin(list(labels)))
     return (
         rows.select(
             "series_id",
@@ -102,7 +112,7 @@ def decision_events(decision_cells: DataFrame, skip: int = 3) -> DataFrame:
 
     Rows without a valid meeting date (footnotes, notes) are dropped; repeated meeting rows stay.
     """
-    rows = sheet_data_rows(decision_cells, skip)
+    rows = sheet_data_rows(decision_cells, skip, keep=~is_blank(F.get("cells", 1)))
     parsed = rows.select(
         "series_id",
         "path",

@@ -69,3 +69,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("macropanel", os.path.relpath(full, root)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy grouped Python work: enough to use every core twice over.
+
+    Small inputs would otherwise be coalesced by adaptive execution into a few partitions, leaving
+    most cores idle while each group runs a numerical fit.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * 2, configured)
+
+
+def spread_by(df, *keys: str):
+    """Hash-partition ``df`` on ``keys`` into :func:`compute_partitions` parts before a grouped Python task.
+
+    The grouping that follows needs exactly this distribution, so no second shuffle is added.
+    """
+    return df.repartition(compute_partitions(df.sparkSession), *keys)
