@@ -28,7 +28,8 @@ def asof_backward(
     first on equal dates, carries the last right struct forward. This is a single shuffle on ``by``
     and emits no row pairs.
     """
-    left_struct = F.struct(*[F.col(c) for c in left.columns])
+    rest = [c for c in left.columns if c not in by]
+    left_struct = F.struct(*[F.col(c) for c in rest])
     right_struct = F.struct(*[F.col(c) for c in payload])
     right_type = right.select(right_struct.alias("s")).schema["s"].dataType
     left_type = left.select(left_struct.alias("s")).schema["s"].dataType
@@ -55,4 +56,6 @@ def asof_backward(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     merged = l_side.unionByName(r_side).withColumn(match_col, F.last("_right", ignorenulls=True).over(w))
-    return merged.filter(F.col("_side") == 1).select("_left.*", match_col)
+    # key columns stay top-level so later operators keyed on them reuse this partitioning
+    out = [F.col(c) if c in by else F.col(f"_left.{c}").alias(c) for c in left.columns]
+    return merged.filter(F.col("_side") == 1).select(*out, match_col)
