@@ -2,7 +2,7 @@
 
 Splitting, scaling, class weights and all metrics are native aggregations and windows over the meeting
 rows of a series. Each model fit is a small numerical problem on one series and fold (tens of rows),
-so fits run as grouped ``applyInPandas`` tasks spread over the cluster; fitted models come back as
+so fits run as grouped pandas tasks spread over the cluster (many groups per Arrow batch); fitted models come back as
 parameter rows, and scoring is again a native expression over those parameters.
 """
 
@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.session import spread_by
+from macropanel.operators.grouping import map_groups
 from pyspark.sql import types as T
 
 from macropanel.numeric.boosting import fit_boosted
@@ -102,7 +102,7 @@ def _fit_logistic_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_logistic_folds(scaled: DataFrame) -> DataFrame:
     """One logistic model per series and fold, fitted on the scaled training rows."""
     train = scaled.filter(F.col("role") == "train").select("series_id", "fold", "is_hike", *[f"z_{c}" for c in FEATURES])
-    return spread_by(train, "series_id", "fold").groupBy("series_id", "fold").applyInPandas(_fit_logistic_group, LOGISTIC_SCHEMA)
+    return map_groups(train, ["series_id", "fold"], _fit_logistic_group, LOGISTIC_SCHEMA)
 
 
 def logistic_classifier(scaled: DataFrame, models: DataFrame) -> DataFrame:
@@ -141,8 +141,7 @@ def _fit_boosted_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_boosted_models(rows: DataFrame, fold_col: Column | None = None) -> DataFrame:
     """One boosted model per series and fold (``fold`` 0 for a model fitted on all rows)."""
     rows = rows.withColumn("fold", fold_col if fold_col is not None else F.col("fold"))
-    rows = spread_by(rows.select("series_id", "fold", "is_hike", *FEATURES), "series_id", "fold")
-    return rows.groupBy("series_id", "fold").applyInPandas(_fit_boosted_group, BOOSTED_SCHEMA)
+    return map_groups(rows.select("series_id", "fold", "is_hike", *FEATURES), ["series_id", "fold"], _fit_boosted_group, BOOSTED_SCHEMA)
 
 
 def tree_margin(trees: Column, x: Column, depth: int = 3) -> Column:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.session import spread_by
+from macropanel.operators.grouping import map_groups
 
 from macropanel.numeric import additive as A
 
@@ -62,8 +62,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def forecast_fit(data: DataFrame) -> DataFrame:
     """One parameter row per series with at least 24 values."""
-    rows = spread_by(data.select("series_id", "ds", "y", seconds(F.col("ds")).alias("sec")), "series_id")
-    return rows.groupBy("series_id").applyInPandas(_fit_group, FIT_SCHEMA)
+    return map_groups(data.select("series_id", "ds", "y", seconds(F.col("ds")).alias("sec")), ["series_id"], _fit_group, FIT_SCHEMA)
 
 
 def last_history_date(params: DataFrame) -> Column:
@@ -117,7 +116,7 @@ def forecast_predict(data: DataFrame, params: DataFrame, horizon: int = 6) -> Da
         "series_id", "ds", "is_future", "step", trend_expr(F.col("ds")).alias("trend"), yearly_expr(F.col("ds")).alias("yearly"),
     ).withColumn("yhat", F.col("trend") + F.col("yearly"))
     sims = cal.select("series_id", "ds", seconds(F.col("ds")).alias("sec"), F.lit(0).alias("seed_salt"), *PARAM_COLUMNS)
-    bounds = spread_by(sims, "series_id").groupBy("series_id").applyInPandas(_interval_group, INTERVAL_SCHEMA)
+    bounds = map_groups(sims, ["series_id"], _interval_group, INTERVAL_SCHEMA)
     return points.join(bounds, ["series_id", "ds"]).select(
         "series_id", "ds", "is_future", "step", "yhat", "yhat_lower", "yhat_upper", "trend", "yearly"
     )
@@ -163,7 +162,7 @@ def forecast_backtest(data: DataFrame, params: DataFrame, initial: int = INITIAL
         "series_id", "cutoff", "ds", "y", seconds(F.col("ds")).alias("sec"), (F.col("ds") <= F.col("cutoff")).alias("is_train"),
         F.unix_date("cutoff").alias("cutoff_day"),
     )
-    return spread_by(rows, "series_id", "cutoff").groupBy("series_id", "cutoff").applyInPandas(_backtest_group, BACKTEST_SCHEMA)
+    return map_groups(rows, ["series_id", "cutoff"], _backtest_group, BACKTEST_SCHEMA)
 
 
 def horizon_metrics(backtest: DataFrame, window_share: float = 0.1) -> DataFrame:

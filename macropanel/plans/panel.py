@@ -40,7 +40,10 @@ class Panel:
             df = build()
             if reliable:
                 ensure_checkpoint_dir(self.spark)
-                df = df.checkpoint(eager=True)
+                # cached first, so writing the checkpoint reads the computed rows instead of recomputing them
+                cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+                df = cached.checkpoint(eager=True)
+                cached.unpersist()
             else:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[name] = df
