@@ -6,8 +6,9 @@ time scaled to [0, 1],
     y_t = k t + m + sum_j delta_j max(t - s_j, 0) + X_t beta + noise,  noise ~ N(0, sigma^2)
 
 with priors k, m ~ N(0, 5), delta ~ Laplace(0, 0.05), beta ~ N(0, 10), sigma ~ half-N(0, 0.5).
-The mode is found by alternating a proximal-gradient solve for the coefficients at fixed sigma (a
-convex lasso-ridge problem) with the closed-form sigma update.
+The mode is found by alternating an exact solve for the coefficients at fixed sigma (a convex
+lasso-ridge problem: feature-sign search from the previous solution, proximal gradient as fallback)
+with the closed-form sigma update.
 """
 
 from __future__ import annotations
@@ -82,6 +83,54 @@ def _polish(H, b, l1, x):
     return None
 
 
+def _feature_sign(H, b, l1, x, tol=1e-12):
+    """Feature-sign search (Lee et al., 2007) for the same problem, warm-started at ``x``.
+
+    Each step solves the problem on the current support and signs exactly, then moves to the best point
+    on the way there where a coefficient reaches zero, so the objective never rises; zero coefficients
+    that break the optimality conditions join the support one at a time. Returns ``None`` if it has not
+    met the optimality conditions within its step budget.
+    """
+    x = np.asarray(x, dtype=float).copy()
+    free = l1 == 0
+    sign = np.where(free, 0.0, np.sign(x))
+    joined = np.zeros(len(x), dtype=bool)
+
+    def value(v):
+        return 0.5 * v @ H @ v - b @ v + np.abs(l1 * v).sum()
+
+    settled = False
+    for _ in range(10 * len(x)):
+        if settled:
+            g = H @ x - b
+            excess = np.where(free | (x != 0), -np.inf, np.abs(g) - l1)
+            j = int(np.argmax(excess))
+            if excess[j] <= tol:
+                return x
+            joined[j], sign[j] = True, -np.sign(g[j])
+        idx = np.where(free | (x != 0) | joined)[0]
+        cur = x[idx]
+        step = np.linalg.solve(H[np.ix_(idx, idx)], b[idx] - l1[idx] * sign[idx]) - cur
+        target = cur + step
+        crossing = ~free[idx] & (cur != 0) & (np.sign(target) != np.sign(cur))
+        stops = [(1.0, None)] + [(-cur[i] / step[i], i) for i in np.where(crossing)[0] if 0 < -cur[i] / step[i] < 1]
+        best, best_val, best_stop = None, np.inf, None
+        for a, i in stops:
+            v = x.copy()
+            v[idx] = cur + a * step
+            if i is not None:
+                v[idx[i]] = 0.0
+            val = value(v)
+            if val < best_val:
+                best, best_val, best_stop = v, val, i
+        x = best
+        joined[:] = False
+        new_sign = np.where(free, 0.0, np.sign(x))
+        settled = best_stop is None and np.array_equal(new_sign[idx], sign[idx])
+        sign = new_sign
+    return None
+
+
 def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_every=25):
     """Minimise ``0.5 th'Hth - b'th + sum l1 |th|`` with ``H = G + diag(ridge)``.
 
@@ -94,6 +143,10 @@ def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_eve
     def value(v):
         return 0.5 * v @ H @ v - b @ v + np.abs(l1 * v).sum()
 
+    exact = _feature_sign(H, b, l1, theta)
+    if exact is not None:
+        return exact
+
     x, z, tk = theta.copy(), theta.copy(), 1.0
     prev = np.inf
     for it in range(1, iters + 1):
