@@ -241,15 +241,19 @@ def interval(params: dict, seconds: np.ndarray, seed, samples: int = N_SAMPLES,
     base = piecewise_trend(t, params["k"], params["m"], cps, deltas)
     yearly = fourier(seconds) @ np.asarray(params["beta"])
     scale = float(np.mean(np.abs(deltas))) + 1e-8
-    sims = np.empty((samples, len(t)))
-    for i in range(samples):
-        trend = base
-        if T > 1:
-            count = rng.poisson(len(cps) * (T - 1))
-            if count > 0:
-                new_t = np.sort(1 + rng.random(count) * (T - 1))
-                new_d = rng.laplace(0.0, scale, count)
-                trend = base + (np.maximum(t[:, None] - new_t[None, :], 0.0) * new_d[None, :]).sum(axis=1)
-        sims[i] = (trend + yearly + rng.normal(0.0, params["sigma_obs"], len(t))) * params["y_scale"]
+    trend = np.broadcast_to(base, (samples, len(t))).copy()
+    if T > 1:
+        # all paths' new changepoints at once; each row of ``change`` is one changepoint's effect
+        counts = rng.poisson(len(cps) * (T - 1), samples)
+        owner = np.repeat(np.arange(samples), counts)
+        new_t = 1 + rng.random(owner.size) * (T - 1)
+        new_d = rng.laplace(0.0, scale, owner.size)
+        ahead = np.where(t > 1)[0]  # a new changepoint only moves dates after the history
+        change = np.maximum(t[None, ahead] - new_t[:, None], 0.0) * new_d[:, None]
+        hit = np.where(counts > 0)[0]
+        if hit.size:
+            starts = np.cumsum(counts)[hit] - counts[hit]
+            trend[np.ix_(hit, ahead)] += np.add.reduceat(change, starts, axis=0)
+    sims = (trend + yearly + rng.normal(0.0, params["sigma_obs"], (samples, len(t)))) * params["y_scale"]
     lo = 100 * (1 - width) / 2
     return np.percentile(sims, lo, axis=0), np.percentile(sims, 100 - lo, axis=0)

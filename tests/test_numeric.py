@@ -94,3 +94,41 @@ def test_changepoint_rows():
     assert list(A.changepoint_rows(144)[:3]) == [5, 9, 14]
     assert len(A.changepoint_rows(24)) == 25
     assert math.isclose(A.changepoint_rows(144)[-1], math.floor(0.8 * 144) - 1)
+
+
+def _coordinate_descent(H, b, l1, sweeps=20000):
+    x = np.zeros(len(b))
+    for _ in range(sweeps):
+        for j in range(len(b)):
+            r = b[j] - H[j] @ x + H[j, j] * x[j]
+            x[j] = np.sign(r) * max(abs(r) - l1[j], 0.0) / H[j, j]
+    return x
+
+
+def test_feature_sign_matches_coordinate_descent():
+    rng = np.random.default_rng(11)
+    for trial in range(5):
+        Z = rng.normal(size=(40, 12))
+        H = Z.T @ Z + np.diag(np.r_[np.zeros(6), np.full(6, 0.5)])
+        b = Z.T @ rng.normal(size=40)
+        l1 = np.r_[0.0, 0.0, np.full(6, 3.0 + trial), np.zeros(4)]
+        want = _coordinate_descent(H, b, l1)
+        for start in (np.zeros(12), rng.normal(size=12)):
+            got = A._feature_sign(H, b, l1, start)
+            assert got is not None
+            assert np.max(np.abs(got - want)) < 1e-8
+            assert np.array_equal(got[2:8] == 0, np.abs(want[2:8]) < 1e-12)
+
+
+def test_interval_noise_only_width():
+    months = (np.datetime64("2013-01", "M") + np.arange(60)).astype("datetime64[D]")
+    sec = months.astype("datetime64[s]").astype(float)
+    params = A.fit(sec, 2 + 0.01 * np.arange(60))
+    params = {**params, "delta": [0.0] * len(params["delta"]), "sigma_obs": 0.05}
+    future = (np.datetime64("2018-01", "M") + np.arange(12)).astype("datetime64[D]")
+    fsec = np.concatenate([sec, future.astype("datetime64[s]").astype(float)])
+    lo, hi = A.interval(params, fsec, seed=[3, 1], samples=20000)
+    want = 2 * 1.6448536 * 0.05 * params["y_scale"]
+    assert np.max(np.abs((hi - lo) / want - 1)) < 0.08
+    point, _, _ = A.point_forecast(params, fsec)
+    assert np.max(np.abs((hi + lo) / 2 - point)) < 0.05 * want
