@@ -238,6 +238,20 @@ def forecast_run_log(predictions: DataFrame, calibration: DataFrame) -> DataFram
     return joined.select("series_id", F.lit("forecast").alias("run_kind"), params.alias("params"), metrics.alias("metrics"), F.col("p.ds").alias("last_ds"))
 
 
+def forecast_tail(predictions: DataFrame, months: int, max_months: int = 24) -> DataFrame:
+    """The last ``months`` rows of each series' forecast, the months after its history.
+
+    ``predictions`` must have been made for a horizon of exactly ``months``, so its last rows are the
+    future ones. Dates become ISO text and values are rounded half to even to 2 decimals.
+    """
+    if isinstance(months, bool) or not isinstance(months, int) or not 1 <= months <= max_months:
+        raise ValueError(f"months must be an integer in 1..{max_months}, got {months!r}")
+    return predictions.filter(F.col("is_future")).select(
+        "series_id", "step", F.date_format("ds", "yyyy-MM-dd").alias("ds"),
+        *[F.bround(c, 2).alias(c) for c in ["yhat", "yhat_lower", "yhat_upper"]],
+    )
+
+
 def serve_requests(requests: DataFrame, predictions: DataFrame, params: DataFrame, max_horizon: int = 24):
     """Answer forecast requests from one forecast per series; returns ``(answers, rejects)``.
 

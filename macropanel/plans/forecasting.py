@@ -45,6 +45,13 @@ def forecast_predict(spark: SparkSession, folder: str, horizon: int = 6) -> Data
     return predictions(panel(spark, folder), horizon).drop("step")
 
 
+def forecast_tail(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
+    """The next ``months`` (1 to 24) forecast months per series, rounded, with ISO dates."""
+    if isinstance(months, bool) or not isinstance(months, int) or not 1 <= months <= SERVE_HORIZON:
+        raise ValueError(f"months must be an integer in 1..{SERVE_HORIZON}, got {months!r}")
+    return FC.forecast_tail(predictions(panel(spark, folder), months), months, SERVE_HORIZON)
+
+
 def forecast_requests_serve(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
     """Answers to forecast requests; rejected requests are written with a reason."""
     p = panel(spark, folder)

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for a bare empty CSV field while reading; no written text contains a NUL character.
+NULL_MARKER = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, date_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Read a headed CSV with an explicit schema; an empty field is null, date columns are typed."""
-    df = spark.read.schema(schema).option("header", True).option("emptyValue", None).csv(path)
+    """Read a headed CSV with an explicit schema; date columns given as text are typed.
+
+    An empty field is null, while a quoted empty field (``""``, as :func:`csv_sink` writes an empty
+    string) stays an empty string, so a table written and read back is unchanged.
+    """
+    # the parser reports a bare empty field as ``nullValue``; a marker no text holds keeps "" apart from it
+    reader = spark.read.schema(schema).option("header", True).option("nullValue", NULL_MARKER).option("emptyValue", "")
+    df = reader.csv(path)
     for c in date_columns:
         df = df.withColumn(c, F.to_date(c))
     return df
