@@ -23,9 +23,20 @@ LINK_DATE_RE = rf"({MONTH_NAMES})\s+(.*?),?\s*(\d{{4}})"
 MAX_DAY_SERIAL = 2958465
 
 
+# Characters trimmed from cells and lines: the Unicode White_Space set (tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark, en quad through hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical space, ideographic space)
+# and the byte order mark.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+
+
 def strip_ws(c: Column) -> Column:
-    """Trim all Unicode white space, tabs and no-break spaces included (Spark's ``trim`` only removes blanks)."""
-    return F.regexp_replace(c, r"(?U)^[\s\u00a0\ufeff]+|[\s\u00a0\ufeff]+$", "")
+    """Trim all Unicode white space, tabs and no-break spaces included (plain ``trim`` only removes blanks)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -26,6 +26,7 @@ from macropanel.functions.parsing import (
     parse_meeting_date,
     parse_month,
     parse_rate,
+    strip_ws,
 )
 
 # Row labels of the three components the study uses, exactly as the workbooks write them.
@@ -39,10 +40,10 @@ COMPONENT_LABELS = {
 def non_blank_rows(cells: DataFrame) -> DataFrame:
     """Rows after the header (row 0) that have at least one non-blank cell.
 
-    The cells are joined (nulls skip) and searched once for a character that is not white space, which
-    is one regular-expression test per row instead of one per cell.
+    The cells are joined (nulls skip) and trimmed once: a row has text when anything is left, which is
+    one test per row instead of one per cell.
     """
-    has_text = F.array_join("cells", "").rlike(r"(?U)[^\s\u00a0\ufeff]")
+    has_text = F.length(strip_ws(F.array_join("cells", ""))) > 0
     return cells.filter(F.col("row_no") > 0).filter(F.coalesce(has_text, F.lit(False)))
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel.functions.parsing import (
-    decimal_number, fiscal_year_label, is_blank, parse_bps, parse_last_date, parse_meeting_date, parse_month, parse_rate,
+    WHITE_SPACE, decimal_number, fiscal_year_label, is_blank, parse_bps, parse_last_date, parse_meeting_date, parse_month,
+    parse_rate, strip_ws,
 )
 from macropanel.functions.text import strip_lines
 
@@ -63,3 +64,13 @@ def test_strip_lines(spark):
     text = "\tFirst line \n\n  SITE MAP here\nA sentence that mentions the site map too\nKept \n"
     got = one_column(spark, [text], lambda c: strip_lines(c, ["Site map"]))
     assert got == ["First line\nKept"]
+
+
+def test_strip_ws_trims_what_unicode_white_space_matches(spark):
+    # every character of the basic plane (surrogates aside) on both sides of a letter
+    chars = spark.range(0, 0x10000).filter((F.col("id") < 0xD800) | (F.col("id") > 0xDFFF))
+    chars = chars.select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    text = F.concat(F.col("c"), F.col("c"), F.lit("x"), F.col("c"))
+    by_regex = F.regexp_replace(text, r"(?U)^[\s\u00a0\ufeff]+|[\s\u00a0\ufeff]+$", "")
+    assert chars.filter(~strip_ws(text).eqNullSafe(by_regex)).count() == 0
+    assert chars.filter(strip_ws(text) == F.lit("x")).count() == len(WHITE_SPACE)
