@@ -11,53 +11,77 @@ from __future__ import annotations
 import numpy as np
 
 
-def _best_split(X: np.ndarray, g: np.ndarray, h: np.ndarray, lam: float, min_child_weight: float):
-    """Best (gain, feature, threshold) over all features at once; ties go to the earlier feature and value."""
-    G, H = g.sum(), h.sum()
+def _best_split(x_sorted, rows_sorted, g, h, G: float, H: float, lam: float, min_child_weight: float):
+    """Best (gain, feature, threshold) of one node over all features at once.
+
+    ``rows_sorted[j]`` lists the node's rows in ascending order of feature ``j`` and ``x_sorted[j]`` their
+    values; ``G`` and ``H`` are the node's gradient and hessian sums. Ties go to the earlier feature and
+    value.
+    """
+    gs, hs = g[rows_sorted], h[rows_sorted]
     parent = G * G / (H + lam)
-    order = np.argsort(X, axis=0, kind="mergesort")
-    xs = np.take_along_axis(X, order, axis=0)
-    gl = np.cumsum(g[order], axis=0)[:-1]
-    hl = np.cumsum(h[order], axis=0)[:-1]
-    ok = (xs[1:] > xs[:-1]) & (hl >= min_child_weight) & ((H - hl) >= min_child_weight)
+    gl = np.cumsum(gs, axis=1)[:, :-1]
+    hl = np.cumsum(hs, axis=1)[:, :-1]
+    ok = (x_sorted[:, 1:] > x_sorted[:, :-1]) & (hl >= min_child_weight) & ((H - hl) >= min_child_weight)
     gain = 0.5 * (gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - parent)
     gain = np.where(ok, gain, -np.inf)
-    best_k = np.argmax(gain, axis=0)
-    best_gain = gain[best_k, np.arange(X.shape[1])]
+    best_k = np.argmax(gain, axis=1)
+    best_gain = gain[np.arange(len(best_k)), best_k]
     j = int(np.argmax(best_gain))
     if not best_gain[j] > 1e-6:  # smallest gain worth a split
         return 0.0, None, None
     k = int(best_k[j])
-    return float(best_gain[j]), j, float((xs[k, j] + xs[k + 1, j]) / 2.0)
+    return float(best_gain[j]), j, float((x_sorted[j, k] + x_sorted[j, k + 1]) / 2.0)
+
+
+def presort(X: np.ndarray):
+    """Row order of every feature (stable) and the sorted values, as ``(features, rows)`` arrays."""
+    order = np.argsort(X, axis=0, kind="mergesort").T
+    return order, np.take_along_axis(X.T, order, axis=1)
+
 
+def fit_tree(X, g, h, depth: int, lam: float, min_child_weight: float, eta: float, sorted_X=None):
+    """One tree of the fixed layout, fitted to gradients ``g`` and hessians ``h``.
 
-def fit_tree(X, g, h, depth: int, lam: float, min_child_weight: float, eta: float):
-    """One tree of the fixed layout, fitted to gradients ``g`` and hessians ``h``."""
+    Returns ``(feature, threshold, leaf, value)`` where ``value`` is each row's leaf value. Features are
+    sorted once per fit (``sorted_X`` from :func:`presort`); a node takes its rows from that order.
+    """
+    order, x_all = sorted_X if sorted_X is not None else presort(X)
     n_internal = 2**depth - 1
     feature = np.zeros(n_internal, dtype=np.int32)
     threshold = np.full(n_internal, np.inf)
     leaf = np.zeros(2**depth)
+    value = np.zeros(len(g))
 
-    def grow(node: int, rows: np.ndarray, level: int):
-        weight = -g[rows].sum() / (h[rows].sum() + lam) * eta
+    def grow(node: int, member: np.ndarray, level: int):
+        G, H = g[member].sum(), h[member].sum()
+        weight = -G / (H + lam) * eta
         if level == depth:
             leaf[node - n_internal] = weight
+            value[member] = weight
             return
-        gain, j, thr = _best_split(X[rows], g[rows], h[rows], lam, min_child_weight) if len(rows) > 1 else (0, None, None)
+        count = int(member.sum())
+        j = None
+        if count > 1:
+            pick = member[order]
+            rows_sorted = order[pick].reshape(order.shape[0], count)
+            x_sorted = x_all[pick].reshape(order.shape[0], count)
+            gain, j, thr = _best_split(x_sorted, rows_sorted, g, h, G, H, lam, min_child_weight)
         if j is None:
             # no split: every row goes left down to one leaf; fill the whole subtree with the value
             first, last = node, node
             for _ in range(depth - level):
                 first, last = 2 * first + 1, 2 * last + 2
             leaf[first - n_internal : last - n_internal + 1] = weight
+            value[member] = weight
             return
         feature[node], threshold[node] = j, thr
-        right = X[rows, j] >= thr
-        grow(2 * node + 1, rows[~right], level + 1)
-        grow(2 * node + 2, rows[right], level + 1)
+        right = member & (X[:, j] >= thr)
+        grow(2 * node + 1, member & ~right, level + 1)
+        grow(2 * node + 2, right, level + 1)
 
-    grow(0, np.arange(len(g)), 0)
-    return feature, threshold, leaf
+    grow(0, np.ones(len(g), dtype=bool), 0)
+    return feature, threshold, leaf, value
 
 
 def predict_margin(X, base: float, trees) -> np.ndarray:
@@ -77,11 +101,12 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, n_trees: int = 50, depth: int = 3,
     mean = float(y.mean())
     base = float(np.log(mean / (1.0 - mean)))
     margin = np.full(len(y), base)
+    sorted_X = presort(X)
     trees = []
     for _ in range(n_trees):
         p = 1.0 / (1.0 + np.exp(-margin))
         g, h = p - y, p * (1.0 - p)
-        tree = fit_tree(X, g, h, depth, lam, min_child_weight, eta)
-        trees.append(tree)
-        margin = margin + predict_margin(X, 0.0, [tree])
+        feature, threshold, leaf, value = fit_tree(X, g, h, depth, lam, min_child_weight, eta, sorted_X)
+        trees.append((feature, threshold, leaf))
+        margin = margin + value
     return base, trees
