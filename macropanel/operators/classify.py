@@ -89,14 +89,15 @@ def class_weights(folds: DataFrame) -> DataFrame:
 LOGISTIC_SCHEMA = "series_id long, fold int, constant double, intercept double, coef array<double>"
 
 
+# Missing doubles are NaN so every result frame keeps float columns; Arrow turns NaN into null.
 def _fit_logistic_group(pdf: pd.DataFrame) -> pd.DataFrame:
     y = pdf["is_hike"].to_numpy(dtype=float)
     key = {"series_id": int(pdf["series_id"].iloc[0]), "fold": int(pdf["fold"].iloc[0])}
     if y.min() == y.max():
-        return pd.DataFrame([{**key, "constant": float(y[0]), "intercept": None, "coef": None}])
+        return pd.DataFrame([{**key, "constant": float(y[0]), "intercept": np.nan, "coef": None}])
     X = pdf[[f"z_{c}" for c in FEATURES]].to_numpy(dtype=float)
     b0, w = fit_logistic(X, y, balanced_weights(y))
-    return pd.DataFrame([{**key, "constant": None, "intercept": b0, "coef": w.tolist()}])
+    return pd.DataFrame([{**key, "constant": np.nan, "intercept": b0, "coef": w.tolist()}])
 
 
 def fit_logistic_folds(scaled: DataFrame) -> DataFrame:
@@ -131,11 +132,11 @@ def _fit_boosted_group(pdf: pd.DataFrame) -> pd.DataFrame:
     y = pdf["is_hike"].to_numpy(dtype=float)
     key = {"series_id": int(pdf["series_id"].iloc[0]), "fold": int(pdf["fold"].iloc[0])}
     if y.min() == y.max():
-        return pd.DataFrame([{**key, "constant": float(y[0]), "base": None, "trees": None}])
+        return pd.DataFrame([{**key, "constant": float(y[0]), "base": np.nan, "trees": None}])
     X = pdf[FEATURES].to_numpy(dtype=float)
     base, trees = fit_boosted(X, y)
     packed = [{"feature": f.tolist(), "threshold": t.tolist(), "leaf": l.tolist()} for f, t, l in trees]
-    return pd.DataFrame([{**key, "constant": None, "base": base, "trees": packed}])
+    return pd.DataFrame([{**key, "constant": np.nan, "base": base, "trees": packed}])
 
 
 def fit_boosted_models(rows: DataFrame, fold_col: Column | None = None) -> DataFrame:
