@@ -30,12 +30,29 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
-def table_replace(df: DataFrame, name: str, jdbc_url: str | None = None, properties: dict | None = None) -> None:
-    """Replace a database table in full: a JDBC table when a URL is given, else a catalog table."""
+def table_replace(
+    df: DataFrame, name: str, jdbc_url: str | None = None, properties: dict | None = None, folder: str | None = None
+) -> None:
+    """Replace a database table in full.
+
+    With a JDBC URL the database table is overwritten. Otherwise the rows are written to ``folder``, a new
+    folder of this run, and the catalog table ``name`` is pointed at it: an earlier external table of that
+    name loses only its catalog entry, so no earlier files are deleted. A managed table of that name is
+    not touched; that is reported as an error.
+    """
     if jdbc_url:
         df.write.mode("overwrite").jdbc(jdbc_url, name, properties=properties or {})
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return
+    if not folder:
+        raise ValueError("a new folder for the table's files is required")
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(folder)
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; it is left as it is")
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
 
 
 def table_scan(

@@ -84,3 +84,28 @@ def test_csv_round_trip_is_exact_on_odd_rows(spark, data_root):
     for r in rows.values():
         assert r.rows_written > 0 and r.rows_written == r.rows_read
         assert r.only_written == 0 and r.only_read == 0
+
+
+def test_table_replace_round_trip_is_exact(spark, data_root):
+    rows = {r.table: r for r in prepare.table_replace(spark, f"{data_root}/odd").collect()}
+    assert set(rows) == {"index_monthly", "event_features"}
+    for r in rows.values():
+        assert r.status == "replaced" and r.error is None
+        assert r.rows_written > 0 and r.rows_written == r.rows_read
+        assert r.only_written == 0 and r.only_read == 0
+
+
+def test_table_replace_reports_a_failed_write_and_goes_on(spark, data_root):
+    # a made-up database address that no driver accepts
+    rows = prepare.table_replace(spark, f"{data_root}/sf0.001", jdbc_url="jdbc:nosuchdb://nowhere/x").collect()
+    assert sorted(r.table for r in rows) == ["event_features", "index_monthly"]
+    assert all(r.status == "failed" and r.error and r.rows_read is None for r in rows)
+
+
+def test_table_replace_twice_serves_the_latest_rows(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        rows = prepare.table_replace(spark, f"{data_root}/{name}").collect()
+        assert all(r.status == "replaced" for r in rows)
+    latest = prepare.index_monthly(spark, f"{data_root}/odd")
+    table = spark.table("index_monthly").select(*latest.columns)
+    assert table.exceptAll(latest).count() == 0 and latest.exceptAll(table).count() == 0
