@@ -109,3 +109,23 @@ def test_table_replace_twice_serves_the_latest_rows(spark, data_root):
     latest = prepare.index_monthly(spark, f"{data_root}/odd")
     table = spark.table("index_monthly").select(*latest.columns)
     assert table.exceptAll(latest).count() == 0 and latest.exceptAll(table).count() == 0
+
+
+def test_reloaded_classifier_scores_like_the_fresh_one(spark, data_root, tmp_path):
+    from macropanel.operators import serving as SV
+    from macropanel.plans import serving
+    from macropanel.plans.panel import panel
+
+    folder = f"{data_root}/odd"
+    store = str(tmp_path / "models")
+    first = serving.train_models(spark, folder, store_dir=store)
+    assert first.filter("artifact = 'classifier' and trained").count() > 0
+    again = serving.train_models(spark, folder, store_dir=store)
+    assert again.filter("trained").count() == 0 and again.count() == first.count()
+    reloaded = spark.read.parquet(f"{store}/classifier")
+    p = panel(spark, folder)
+    rows = SV.distinct_requests(p.table("score_requests"), "score")
+    got, _ = SV.score_rows(rows, reloaded, serving.card(p))
+    want = serving.score_batch(spark, folder, rejects_dir=str(tmp_path / "rejects"))
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
