@@ -14,13 +14,22 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # with the UI off, finished jobs and queries are kept only for listeners; keep few of them
+    "spark.sql.ui.retainedExecutions": "100",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "macropanel") -> SparkSession:
-    """A session with the settings the operators assume: UTC dates, AQE on, Arrow on, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "macropanel", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with the settings the operators assume: UTC dates, AQE on, Arrow on, no UI.
+
+    ``conf`` adds or overrides settings, such as ``spark.driver.memory`` for a local run.
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
