@@ -11,14 +11,19 @@ from pyspark.sql import types as T
 NULL_MARKER = "\u0000"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, date_columns: tuple[str, ...] = ()) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: T.StructType, date_columns: tuple[str, ...] = (), multi_line: bool = True
+) -> DataFrame:
     """Read a headed CSV with an explicit schema; date columns given as text are typed.
 
     An empty field is null, while a quoted empty field (``""``, as :func:`csv_sink` writes an empty
-    string) stays an empty string, so a table written and read back is unchanged.
+    string) stays an empty string, so a table written and read back is unchanged. Quoted fields may hold
+    line breaks; that reads each file in one task, so pass ``multi_line=False`` for a few very large
+    files known to have none (a folder written by :func:`csv_sink` has one file per partition).
     """
     # the parser reports a bare empty field as ``nullValue``; a marker no text holds keeps "" apart from it
     reader = spark.read.schema(schema).option("header", True).option("nullValue", NULL_MARKER).option("emptyValue", "")
+    reader = reader.option("multiLine", multi_line)
     df = reader.csv(path)
     for c in date_columns:
         df = df.withColumn(c, F.to_date(c))
@@ -26,8 +31,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, date_columns:
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a result table as headed CSV into a new folder (ISO dates, no index column)."""
-    df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write a result table as headed CSV into a new folder (ISO dates, no index column).
+
+    Text is written as it is: Spark's writer would otherwise trim blanks at both ends of every value.
+    """
+    writer = df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.csv(path)
 
 
 def table_replace(

@@ -129,3 +129,22 @@ def test_reloaded_classifier_scores_like_the_fresh_one(spark, data_root, tmp_pat
     want = serving.score_batch(spark, folder, rejects_dir=str(tmp_path / "rejects"))
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_csv_scan_keeps_null_empty_and_awkward_text_apart(spark, tmp_path):
+    from macropanel.sources import files
+
+    rows = [
+        (1, None, None, dt.date(2020, 1, 31)),
+        (2, "", 0.0, None),
+        (3, "  padded  ", -1.5e-300, dt.date(1999, 12, 31)),
+        (4, "comma, inside", 1e300, dt.date(2024, 2, 29)),
+        (5, 'say "hi"', 0.1 + 0.2, dt.date(2000, 1, 1)),
+        (6, "two\nlines", float("inf"), dt.date(2000, 1, 2)),
+        (7, "\\N", -0.0, dt.date(2000, 1, 3)),
+    ]
+    df = spark.createDataFrame(rows, "id long, text string, x double, d date")
+    path = str(tmp_path / "awkward")
+    files.csv_sink(df, path)
+    back = files.csv_scan(spark, path, df.schema)
+    assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
