@@ -41,7 +41,9 @@ def build_session(
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a laptop or a test) is a private temporary folder taken.
+    Only a local session without the setting (a laptop or a test) takes a private temporary folder; on
+    a cluster a machine-local folder would scatter checkpoints over executors' disks, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder all executors share")
         configured = tempfile.mkdtemp(prefix="macropanel-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
