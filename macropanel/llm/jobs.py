@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from macropanel.llm.decontamination import benchmark_leaks
 from macropanel.llm.near_duplicates import near_duplicate_components
 from macropanel.llm.quality import fit_quality, quality_score
+from macropanel.llm.secrets import RULES, scan_unseen
 from macropanel.llm.sharding import stratified_shards
+from macropanel.llm.spans import digest_columns, spans_by_text, text_key
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
 from macropanel.session import ship_package
 
@@ -56,3 +59,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document id among its near duplicates."""
     found = near_duplicate_components(corpus_table(spark, folder))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document repeats, whole or in part, and whether there are any."""
+    find = benchmark_leaks(spark, corpus_table(spark, folder, "benchmark"))
+    found = corpus_table(spark, folder).select("doc_id", find(F.col("text")).alias("leaks"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per kind, a digest of the places, and the places."""
+    docs = corpus_table(spark, folder)
+    found, _ = scan_unseen(docs)
+    kinds = [*RULES]
+    by_text = spans_by_text(found.withColumn("is_base", F.lit(True)), ["start", "rank"], kinds)
+    paths = docs.select("doc_id", text_key(F.col("text")).alias("key"))
+    return paths.join(by_text, "key", "left").select("doc_id", *digest_columns(kinds))

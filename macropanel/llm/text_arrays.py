@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES, SLICE_ROWS = 2 << 20, 1024
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 1024  # small enough for the processor's cache
+MULTIPLIER = 0x9E3779B97F4A7C15
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -59,13 +61,20 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tu
     return np.searchsorted(offsets, starts, side="right") - 1, starts, ends
 
 
-def powers(base: np.uint64, count: int) -> np.ndarray:
-    """``base`` to the powers 0 .. count - 1, modulo 2^64."""
+@cache
+def _power_table(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
-    out[:1] = 1
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 .. count - 1, modulo 2^64; usual lengths are kept for the next call."""
+    if count > 2 * SLICE_BYTES:
+        return _power_table.__wrapped__(base, count)
+    return _power_table(base, 2 * SLICE_BYTES)[:count]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -75,8 +84,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each byte span; equal bytes hash alike wherever they stand."""
-    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-    up, down = powers(MULTIPLIER, len(data)), powers(inverse, len(data) + 1)
+    up, down = powers(MULTIPLIER, len(data)), powers(INVERSE, len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
