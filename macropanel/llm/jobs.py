@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macropanel.llm.decontamination import benchmark_leaks
 from macropanel.llm.near_duplicates import near_duplicate_components
+from macropanel.llm.personal_data import KINDS, personal_data_spans
 from macropanel.llm.quality import fit_quality, quality_score
 from macropanel.llm.secrets import RULES, scan_unseen
 from macropanel.llm.sharding import stratified_shards
@@ -76,3 +77,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     by_text = spans_by_text(found.withColumn("is_base", F.lit(True)), ["start", "rank"], kinds)
     paths = docs.select("doc_id", text_key(F.col("text")).alias("key"))
     return paths.join(by_text, "key", "left").select("doc_id", *digest_columns(kinds))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the places, and the places."""
+    docs = corpus_table(spark, folder)
+    key = text_key(F.col("text")).alias("key")
+    by_text = spans_by_text(personal_data_spans(docs.select(key, "text")), ["rank", "start"], KINDS)
+    return docs.select("doc_id", key).join(by_text, "key", "left").select("doc_id", *digest_columns(KINDS))
