@@ -12,6 +12,7 @@ from macropanel.llm.secrets import RULES, scan_unseen
 from macropanel.llm.sharding import stratified_shards
 from macropanel.llm.spans import digest_columns, spans_by_text, text_key
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
+from macropanel.llm.weighted_fingerprints import edit_sensitivity
 from macropanel.session import ship_package
 
 SHARDS = 16
@@ -85,3 +86,8 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     key = text_key(F.col("text")).alias("key")
     by_text = spans_by_text(personal_data_spans(docs.select(key, "text")), ["rank", "start"], KINDS)
     return docs.select("doc_id", key).join(by_text, "key", "left").select("doc_id", *digest_columns(KINDS))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how it answers to an edit and to the next document."""
+    return edit_sensitivity(corpus_table(spark, folder))
