@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macropanel.llm.decontamination import benchmark_leaks
@@ -9,6 +11,7 @@ from macropanel.llm.near_duplicates import near_duplicate_components
 from macropanel.llm.personal_data import KINDS, personal_data_spans
 from macropanel.llm.quality import fit_quality, quality_score
 from macropanel.llm.secrets import RULES, scan_unseen
+from macropanel.llm.segmentation import load_pieces, with_encodings
 from macropanel.llm.sharding import stratified_shards
 from macropanel.llm.spans import digest_columns, spans_by_text, text_key
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
@@ -91,3 +94,14 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how it answers to an edit and to the next document."""
     return edit_sensitivity(corpus_table(spark, folder))
+
+
+def sampled_encodings(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Sampled subword encodings of every document, and whether decoding the first gives the text back.
+
+    The model is ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names,
+    unless another file is given.
+    """
+    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = with_encodings(corpus_table(spark, folder), pieces)
+    return encoded.select("doc_id", "encodings", "round_trip")
