@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from macropanel.llm.decontamination import benchmark_leaks
 from macropanel.llm.near_duplicates import near_duplicate_components
 from macropanel.llm.personal_data import KINDS, personal_data_spans
-from macropanel.llm.quality import fit_quality, quality_score
+from macropanel.llm.quality import Neighbourhood, fit_quality, quality_score
+from macropanel.llm.repeats import remove_repeats
 from macropanel.llm.secrets import RULES, scan_unseen
-from macropanel.llm.segmentation import load_pieces, with_encodings
+from macropanel.llm.segmentation import Pieces, load_pieces, with_encodings
 from macropanel.llm.sharding import stratified_shards
 from macropanel.llm.spans import digest_columns, spans_by_text, text_key
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
@@ -19,6 +20,7 @@ from macropanel.llm.weighted_fingerprints import edit_sensitivity
 from macropanel.session import ship_package
 
 SHARDS = 16
+GOOD, TOXIC = 0.7, 0.5
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -32,13 +34,17 @@ def id_fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> Neighbourhood:
+    """The quality model of the labelled documents outside the held-out fold 2 of 4."""
+    return fit_quality(docs, labels.where(id_fold(4) != 2))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; labels of fold 2 of 4 are held out."""
     docs, labels = corpus_table(spark, folder), corpus_table(spark, folder, "labels")
-    held_out = id_fold(4) == 2
-    score = quality_score(fit_quality(docs, labels.where(~held_out)))
-    scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    score = quality_score(quality_model(docs, labels))
+    scored = docs.select("doc_id", (id_fold(4) == 2).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_fold(5) == 0
     find = toxic_passages(spark, fit_toxicity(docs, labels.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), find(F.col("text")).alias("found"))
-    predicted = (F.col("found.score") >= 0.5).cast("int").alias("predicted")
+    predicted = (F.col("found.score") >= TOXIC).cast("int").alias("predicted")
     return found.select("doc_id", "held_out", "found.score", predicted, "found.passages")
 
 
@@ -96,12 +102,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return edit_sensitivity(corpus_table(spark, folder))
 
 
-def sampled_encodings(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Sampled subword encodings of every document, and whether decoding the first gives the text back.
+def default_pieces() -> Pieces:
+    """The vocabulary ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled subword encodings of every document, and whether decoding the first gives the text back."""
+    return with_encodings(corpus_table(spark, folder), default_pieces())
+
 
-    The model is ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names,
-    unless another file is given.
-    """
-    pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = with_encodings(corpus_table(spark, folder), pieces)
-    return encoded.select("doc_id", "encodings", "round_trip")
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes and more that earlier documents have."""
+    return remove_repeats(corpus_table(spark, folder))

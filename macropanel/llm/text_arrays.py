@@ -82,12 +82,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+class RollingHash:
+    """64-bit polynomial hashes of any spans of some bytes; equal bytes hash alike wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(MULTIPLIER, len(data)), out=self.total[1:])
+        self.down = powers(INVERSE, len(data) + 1)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of every window of ``size`` bytes."""
+        count = max(len(self.total) - size, 0)
+        return mixed((self.total[size:] - self.total[:count]) * self.down[:count] + np.uint64(size))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each byte span; equal bytes hash alike wherever they stand."""
-    up, down = powers(MULTIPLIER, len(data)), powers(INVERSE, len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """The hash of each span of ``data``."""
+    return RollingHash(data).spans(starts, ends)
 
 
 def unit_floats(values: np.ndarray) -> np.ndarray:
