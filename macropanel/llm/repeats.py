@@ -21,7 +21,8 @@ from macropanel.llm.scratch import stored
 from macropanel.llm.text_arrays import RollingHash, text_slices
 
 LENGTH, TRIGGER = 50, 20
-POST_BYTES = 4 << 20
+POST_BYTES = 2 << 20
+PARTS = ("keys", "forms", "owners", "ids")
 FOUND = "text_id bigint, gone binary, open binary"
 
 
@@ -65,13 +66,27 @@ def _settle(
 
     ``collect`` gives a slice's entries as keys, forms and text ids. An entry is gone when a smaller text has the
     same key and form, and open when its key has other forms as well; ``answer`` ("keys" or "forms") is what is told
-    of it. Where the form is the text itself, all that matters is whether a key has several. Entries travel packed, by ranges of the key's
+    of it. With "sharing" the form is the text itself, and the lower halves of keys that several texts have are
+    told. Entries travel packed, by ranges of the key's
     hash. Within a slice only the first of equal entries goes there, the rest being settled on the spot, so
     however many texts share a passage, its bucket gets one entry from each slice.
     """
 
-    def packed(bucket: int, *arrays: np.ndarray) -> dict:
-        return {"bucket": bucket, "entries": np.stack([a.astype(np.int64, copy=False).view(np.int64) for a in arrays]).tobytes()}
+    brief = answer == "sharing"
+
+    def packed(bucket: int, keys: np.ndarray, forms: np.ndarray, texts: np.ndarray) -> dict:
+        ids, owners = np.unique(texts, return_inverse=True)
+        if brief:  # the bucket and half a hash are enough to look for sharing: a chance match only costs a comparison
+            keys = keys.astype(np.uint32)
+        forms = b"" if answer != "forms" else forms.tobytes()
+        return {"bucket": bucket, "keys": keys.tobytes(), "forms": forms, "owners": owners.astype(np.uint16).tobytes(), "ids": ids.tobytes()}
+
+    def unpacked(row: dict) -> Entries:
+        keys = np.frombuffer(row["keys"], dtype=np.uint32 if brief else np.uint64).astype(np.uint64)
+        texts = np.frombuffer(row["ids"], dtype=np.int64)[np.frombuffer(row["owners"], dtype=np.uint16)]
+        if answer == "forms":
+            return keys, np.frombuffer(row["forms"], dtype=np.uint64), texts
+        return keys, texts.view(np.uint64) if brief else np.zeros(len(keys), np.uint64), texts
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, limit=POST_BYTES):
@@ -80,30 +95,28 @@ def _settle(
             keys, forms, texts = (a[order] for a in (keys, forms, texts))
             distinct = np.flatnonzero(np.diff(texts, prepend=-1) | np.diff(forms.view(np.int64), prepend=0) | np.diff(keys.view(np.int64), prepend=0))
             keys, forms, texts, later, several = (a[distinct] for a in (keys, forms, texts, later, several))
-            if np.array_equal(forms.view(np.int64), texts):
+            if brief:
                 later, sent = several, np.flatnonzero(np.diff(keys.view(np.int64), prepend=~keys[:1].view(np.int64)))
             else:
                 sent = np.flatnonzero(~later)
             where = (keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(where, np.arange(buckets + 1).astype(np.uint64))
             out = [
-                packed(b, keys[part].view(np.int64), forms[part].view(np.int64), texts[part])
+                packed(b, keys[part], forms[part], texts[part])
                 for b, part in enumerate(np.split(sent, cuts[1:-1])) if len(part)
             ]
             known = np.flatnonzero(later)
             if len(known):
                 spread = int(keys[known[0]] % np.uint64(buckets))
-                out.append(packed(-1 - spread, keys[known].view(np.int64), forms[known].view(np.int64), texts[known]))
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), ("entries", pa.binary())]))
+                out.append(packed(-1 - spread, keys[known], forms[known], texts[known]))
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in PARTS)]))
 
     def settle(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(e, dtype=np.int64).reshape(3, -1) for e in group.column("entries").to_pylist()]
-        keys, forms, texts = np.concatenate(parts, axis=1)
-        keys, forms = keys.view(np.uint64), forms.view(np.uint64)
+        keys, forms, texts = (np.concatenate(a) for a in zip(*map(unpacked, group.to_pylist()), strict=True))
         order, later, several = compare(keys, forms, texts)
         if group.column("bucket")[0].as_py() < 0:
             later, several = np.ones(len(order), bool), np.zeros(len(order), bool)
-        value, texts = (keys if answer == "keys" else forms)[order], texts[order]
+        value, texts = (forms if answer == "forms" else keys)[order], texts[order]
         told = np.flatnonzero(later | several)
         told = told[np.argsort(texts[told], kind="stable")]
         firsts = np.flatnonzero(np.diff(texts[told], prepend=texts[told][:1] - 1))
@@ -113,7 +126,7 @@ def _settle(
             out["open"].append(value[part[~later[part]]].tobytes())
         return pa.table({"text_id": pa.array(out["text_id"], pa.int64()), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.binary())})
 
-    return entries.mapInArrow(post, "bucket int, entries binary").groupBy("bucket").applyInArrow(settle, FOUND)
+    return entries.mapInArrow(post, "bucket int, " + ", ".join(f"{n} binary" for n in PARTS)).groupBy("bucket").applyInArrow(settle, FOUND)
 
 
 def _values(blobs: list[bytes]) -> np.ndarray:
@@ -145,7 +158,7 @@ def _open_phrases(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, c
     row = np.searchsorted(offsets, places[first], side="right") - 1
     forms = rolling.spans(places[first], places[last] + LENGTH)
     lists = rows.column(column).to_pylist()
-    keep = _strings(row, offsets, lambda i: _values(lists[i] or []), forms if by_phrase else triggers[first])
+    keep = _strings(row, offsets, lambda i: _values(lists[i] or []), forms if by_phrase else triggers[first] & np.uint64(2**32 - 1))
     return rolling, places, first[keep], last[keep], row[keep], triggers[first[keep]], forms[keep]
 
 
@@ -162,7 +175,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
     the largest; rows that share an id don't count as smaller than each other.
     """
     spark = docs.sparkSession
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(id_col).alias("id"), rank.alias("rank"), text.alias("text"))
@@ -217,7 +230,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
             )
 
     brief = rows.select(F.xxhash64("text").alias("text_id"), "text")
-    shared = _by_text(_settle(brief, all_triggers, buckets, "keys"), "open", "gone").select(
+    shared = _by_text(_settle(brief, all_triggers, buckets, "sharing"), "open", "gone").select(
         F.col("text_id").alias("brief"), F.concat("open", "gone").alias("shared")
     )
     wanted = firsts.join(shared, "brief").select("text_id", "shared")
