@@ -15,7 +15,7 @@ from macropanel.llm.text_arrays import mixed, span_hashes, text_slices, unit_flo
 BREAK, BLANK = 0xFF, 0x20  # a byte that UTF-8 never uses parts the texts
 SAMPLES, ENCODE_BYTES, BLOCK = 2, 2 << 20, 128
 LEAST_MASS = -40.0  # sets with less of the whole chance, as a logarithm, can't win at double precision
-SEGMENTATIONS = "array<struct<ids:array<int>,log_prob:double,perturbed:double,inclusion:double>>"
+SEGMENTATIONS = "array<struct<ids:array<int>,log_prob:double,perturbed:double,log_inclusion:double>>"
 
 
 @dataclass(frozen=True)
@@ -181,6 +181,11 @@ class Lattice:
         return arcs, bounds, np.concatenate([[0.0], np.cumsum(self.chance[arcs])])
 
 
+def log_inclusion(lead: float) -> float:
+    """The logarithm of 1 - exp(-exp(lead)), which for long texts is far below what a probability can hold."""
+    return lead if lead < -30 else float(np.log(-np.expm1(-np.exp(min(lead, 700.0)))))
+
+
 def sample_paths(lattice: Lattice, words: np.ndarray, drawn: list, first: int, seed: int, samples: int) -> list[tuple]:
     """Up to ``samples`` different segmentations of one text in the order of their Gumbel-perturbed log-probabilities.
 
@@ -188,8 +193,8 @@ def sample_paths(lattice: Lattice, words: np.ndarray, drawn: list, first: int, s
     the set it was cut from. The best set yields its maximising path; what is left of it are the sets that leave
     the path at each of its places. ``words`` are the places of the text's words in the lattice, and ``drawn`` has
     independent random paths through them, this text's beginning at word ``first``. Each result is (arcs,
-    log-probability, perturbed value, inclusion probability), the last being the chance to be among the results
-    given the first value left out.
+    log-probability, perturbed value, log-inclusion), the last being the logarithm of the chance to be among the
+    results given the first value left out.
     """
     rng = np.random.Generator(np.random.PCG64(seed))
     # an open set: perturbed maximum, the arcs it shares, the word and place where it goes on, the arcs barred there
@@ -231,11 +236,11 @@ def sample_paths(lattice: Lattice, words: np.ndarray, drawn: list, first: int, s
             ended = int(np.count_nonzero(lattice.left[lattice.end[path[:place]]] == 0))
             sets.append((value, path[:place], ended, int(lattice.begin[path[place]]), out))
     left = max((s[0] for s in sets), default=-np.inf)
-    return [(arcs, p, g, float(-np.expm1(-np.exp(min(p - left, 700.0))))) for arcs, p, g in found]
+    return [(arcs, p, g, log_inclusion(p - left)) for arcs, p, g in found]
 
 
 def encode_texts(texts: pa.Array, keys: np.ndarray, pieces: Pieces, samples: int = SAMPLES) -> list[list[tuple]]:
-    """Per text: its sampled segmentations as (ids, log-probability, perturbed value, inclusion probability)."""
+    """Per text: its sampled segmentations as (ids, log-probability, perturbed value, log-inclusion)."""
     out, row = [], 0
     for _, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=ENCODE_BYTES):
         n, full = len(offsets) - 1, np.diff(offsets) > 0
@@ -292,7 +297,7 @@ def segmentations(spark: SparkSession, pieces: Pieces, samples: int = SAMPLES) -
             pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *(s[0] for s in flat)]))
         )
         numbers = [pa.array([s[i] for s in flat], pa.float64()) for i in (1, 2, 3)]
-        rows = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_prob", "perturbed", "inclusion"])
+        rows = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_prob", "perturbed", "log_inclusion"])
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows)
         return pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["encodings", "round_trip"])
 
