@@ -169,6 +169,10 @@ def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_eve
     return x
 
 
+# Noise, as a share of the largest value, that even a perfectly fitted series keeps.
+LEAST_SIGMA = 1e-3
+
+
 def fit(seconds: np.ndarray, values: np.ndarray) -> dict:
     """Fit one series given its dates (seconds since epoch, ascending) and values."""
     seconds = np.asarray(seconds, dtype=float)
@@ -198,7 +202,7 @@ def fit(seconds: np.ndarray, values: np.ndarray) -> dict:
         r = y - Z @ theta
         rss = float(r @ r)
         a = 1.0 / SIGMA_PRIOR**2
-        sigma = float(np.sqrt((-n + np.sqrt(n * n + 4 * a * rss)) / (2 * a)))
+        sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4 * a * rss)) / (2 * a))), LEAST_SIGMA)
         params = _pack(start, t_scale, y_scale, theta, sigma, s, n_cp)
         value = objective(params, t, y, X)
         if abs(last - value) < 1e-10 * max(1.0, abs(value)):

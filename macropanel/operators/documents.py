@@ -97,19 +97,23 @@ def extract_links(pages: DataFrame, phrase: str = MINUTES_PHRASE) -> DataFrame:
     return found.filter(F.contains("text", F.lit(phrase)))
 
 
-def minutes_corpus(matched: DataFrame, cleaned: DataFrame, pages: DataFrame) -> DataFrame:
-    """One cleaned document per matched meeting.
+def minutes_pages(matched: DataFrame, pages: DataFrame) -> DataFrame:
+    """The page that holds each matched meeting's minutes: ``series_id, meeting_date, url, page_id``.
 
     Each matched link takes the latest fetch of its URL (ties to the larger ``page_id``); per meeting the
     link with the smallest absolute gap wins, then the earliest fiscal year and position. Meetings whose
-    links were never fetched are skipped.
+    links were never fetched are skipped. No page body is read.
     """
-    fetched = cleaned.join(pages.select("page_id", "fetched_at"), "page_id")
-    latest = fetched.groupBy("series_id", "url").agg(
-        F.max_by("clean_text", F.struct("fetched_at", "page_id")).alias("text")
+    fetched = pages.filter(F.col("http_status") == 200).groupBy("series_id", "url").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
-    docs = matched.join(latest, ["series_id", "url"])
-    best = docs.groupBy("series_id", "meeting_date").agg(
-        F.min_by(F.struct("url", "text"), F.struct(F.abs("gap_days"), F.col("fiscal_year"), F.col("pos"))).alias("d")
+    best = matched.join(fetched, ["series_id", "url"]).groupBy("series_id", "meeting_date").agg(
+        F.min_by(F.struct("url", "page_id"), F.struct(F.abs("gap_days"), F.col("fiscal_year"), F.col("pos"))).alias("d")
     )
-    return best.select("series_id", "meeting_date", F.col("d.url").alias("url"), F.col("d.text").alias("text"))
+    return best.select("series_id", "meeting_date", "d.url", "d.page_id")
+
+
+def minutes_corpus(chosen: DataFrame, pages: DataFrame) -> DataFrame:
+    """One cleaned document per chosen page; only their bodies are cleaned."""
+    bodies = pages.select("page_id", "html").join(chosen, "page_id")
+    return bodies.select("series_id", "meeting_date", "url", strip_lines(visible_text(F.col("html"))).alias("text"))

@@ -171,9 +171,10 @@ def horizon_metrics(backtest: DataFrame, window_share: float = 0.1) -> DataFrame
     For horizon ``h`` the value is the mean over the ``w = max(1, floor(share * rows))`` rows ending
     with the last row of ``h`` in horizon order, the earliest horizon in the window counted in part.
     Per horizon only sums and counts are needed; the start of each window is found with an as-of
-    lookup on cumulative counts (a union and one window per series), so no rows are paired.
+    lookup on cumulative counts (a union and one window per series), so no rows are paired. Rows whose true
+    value is 0 have no percentage error and are left out.
     """
-    rows = backtest.select(
+    rows = backtest.filter(F.col("y") != 0).select(
         "series_id",
         F.datediff("ds", "cutoff").alias("h"),
         F.try_divide(F.abs(F.col("y") - F.col("yhat")), F.abs(F.col("y"))).alias("ape"),

@@ -38,17 +38,15 @@ def score_rows(rows: DataFrame, models: DataFrame, card: DataFrame):
     absurd but present values are scored as given.
     """
     missing = F.exists(feature_vector(), lambda x: x.isNull())
-    known = models.select("series_id").withColumn("_model", F.lit(True))
-    checked = rows.join(known, "series_id", "left").withColumn(
+    notes = card.select("series_id", "reliability_note", "mean_f1")
+    served = models.drop("fold").join(notes, "series_id", "left").withColumn("_model", F.lit(True))
+    # models and notes are one row per series; the requests, of which one series may have most, are joined once
+    checked = rows.join(served, "series_id", "left").withColumn(
         "reason", F.when(missing, "missing_feature").when(F.col("_model").isNull(), "no_trained_classifier")
     )
-    rejects = checked.filter(F.col("reason").isNotNull()).drop("_model")
-    ok = checked.filter(F.col("reason").isNull()).select("request_id", "series_id", *FEATURES).join(models.drop("fold"), "series_id")
+    rejects = checked.filter(F.col("reason").isNotNull()).select(*rows.columns, "reason")
     prob = boosted_probability(feature_vector())
-    scored = ok.select("request_id", "series_id", prob.alias("_p")).join(
-        card.select("series_id", "reliability_note", F.col("mean_f1")), "series_id", "left"
-    )
-    scored = scored.select(
+    scored = checked.filter(F.col("reason").isNull()).withColumn("_p", prob).select(
         "request_id", "series_id", F.when(F.col("_p") >= 0.5, "hike").otherwise("no_hike").alias("prediction"),
         F.bround("_p", 4).alias("hike_probability"), "reliability_note", "mean_f1",
     )

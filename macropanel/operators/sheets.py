@@ -54,23 +54,11 @@ def data_start(non_blank: DataFrame, skip: int) -> DataFrame:
     """
     if skip <= 0:
         return non_blank.select("path").distinct().withColumn("start_row", F.lit(0))
-    band = F.length(F.bin(F.col("row_no") - 1))  # rows 1-2 in band 1, 3-4 in 2, 5-8 in 3, ...
-    bands = non_blank.groupBy("path", band.alias("band")).agg(F.count(F.lit(1)).alias("n"))
-    running = F.sum("n").over(Window.partitionBy("path").orderBy("band").rowsBetween(Window.unboundedPreceding, 0))
-    reach = (
-        bands.withColumn("seen", running)
-        .filter(F.col("seen") >= skip)
-        .groupBy("path")
-        .agg(F.min("band").alias("band"))
-        .select("path", F.expr("shiftleft(cast(1 as bigint), band)").alias("band_end"))
-    )
-    ranked = (
-        non_blank.select("path", "row_no")
-        .join(reach, "path")
-        .filter(F.col("row_no") <= F.col("band_end"))
-        .withColumn("k", F.row_number().over(Window.partitionBy("path").orderBy("row_no")))
-    )
-    return ranked.filter(F.col("k") == skip).select("path", F.col("row_no").alias("start_row"))
+    first = F.row_number().over(Window.partitionBy("path").orderBy("row_no"))
+    # Spark keeps the first ``skip`` rows of a path in every map task, so a large workbook isn't shuffled whole
+    titles = non_blank.select("path", "row_no").withColumn("k", first).filter(F.col("k") <= skip)
+    starts = titles.groupBy("path").agg(F.max("row_no").alias("start_row"), F.count(F.lit(1)).alias("n"))
+    return starts.filter(F.col("n") == skip).select("path", "start_row")
 
 
 def sheet_data_rows(cells: DataFrame, skip: int, keep: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators import documents as D
 from macropanel.operators import summaries as S
-from macropanel.plans.panel import Panel, panel
+from macropanel.plans.panel import Panel, panel, read_store
 from macropanel.sources import files
 
 
@@ -23,8 +23,12 @@ def _cleaned(p: Panel) -> DataFrame:
     return D.strip_boilerplate(D.page_text(p.table("minutes_pages")))
 
 
+def _chosen(p: Panel) -> DataFrame:
+    return p.keep("chosen_pages", lambda: D.minutes_pages(_matched(p), p.table("minutes_pages")))
+
+
 def _corpus(p: Panel) -> DataFrame:
-    return p.keep("minutes_corpus", lambda: D.minutes_corpus(_matched(p), _cleaned(p), p.table("minutes_pages")))
+    return p.keep("minutes_corpus", lambda: D.minutes_corpus(_chosen(p), p.table("minutes_pages")))
 
 
 def link_catalog_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,18 +91,14 @@ def minutes_collection(spark: SparkSession, folder: str, out_dir: str | None = N
     dated = _dated_links(p)
     matched = _matched(p)
     unmatched = D.unmatched_links(dated, matched)
-    corpus = _corpus(p)
+    chosen = _chosen(p)
 
     files.links_to_catalog_json(links).write.mode("errorifexists").json(f"{out}/link_catalogs")
     matched.write.mode("errorifexists").parquet(f"{out}/link_index")
     unmatched.write.mode("errorifexists").parquet(f"{out}/unmatched_links")
-    new_docs = corpus
-    try:
-        stored = spark.read.parquet(store).select("series_id", "meeting_date")
-        new_docs = corpus.join(stored, ["series_id", "meeting_date"], "left_anti")
-    except Exception:  # no store yet: every document is new
-        pass
-    new_docs.write.mode("append").parquet(store)
+    stored = read_store(spark, store)
+    missing_docs = chosen if stored is None else chosen.join(stored, ["series_id", "meeting_date"], "left_anti")
+    D.minutes_corpus(missing_docs, p.table("minutes_pages")).write.mode("append").parquet(store)
 
     years = S.fiscal_years(p.events)
     linked_years = links.select("series_id", "fiscal_year").distinct()
@@ -107,7 +107,7 @@ def minutes_collection(spark: SparkSession, folder: str, out_dir: str | None = N
         links.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_links")),
         matched.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_matched")),
         unmatched.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_unmatched")),
-        corpus.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_documents")),
+        chosen.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_documents")),
         missing.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_missing_years")),
     ]
     result = counts[0]

@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from macropanel.operators import features as feat
 from macropanel.operators import indices, sheets
 from macropanel.session import ensure_checkpoint_dir, ship_package
 from macropanel.sources.tables import read_table
 
-_PANELS: dict[tuple[int, str], "Panel"] = {}
+_PANELS: dict[tuple[str, str], "Panel"] = {}
 
 
 class Panel:
@@ -86,8 +89,23 @@ class Panel:
         return f"{output_root(self.spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
     def store_dir(self, name: str) -> str:
-        """A stable, append-only store shared by runs (models, corpus, run logs)."""
-        return f"{output_root(self.spark)}/store/{name}"
+        """A stable, append-only store shared by the runs over this input folder (models, corpus, run logs)."""
+        dataset = f"{self.folder.rsplit('/', 1)[-1]}-{zlib.crc32(_absolute(self.folder).encode()):08x}"
+        return f"{output_root(self.spark)}/store/{dataset}/{name}"
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A store written by earlier runs, or None before the first one. A store that can't be read raises."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _absolute(folder: str) -> str:
+    return folder if "://" in folder else os.path.abspath(folder)
 
 
 def output_root(spark: SparkSession) -> str:
@@ -98,10 +116,10 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def panel(spark: SparkSession, folder: str) -> Panel:
-    """The shared :class:`Panel` of ``folder`` for this session."""
-    key = (id(spark.sparkContext), os.path.abspath(folder) if "://" not in folder else folder)
-    if key not in _PANELS:
+def panel(spark: SparkSession, folder: str, refresh: bool = False) -> Panel:
+    """The shared :class:`Panel` of ``folder`` for this session; ``refresh`` reads a folder that has changed anew."""
+    key = (spark.sparkContext.applicationId, _absolute(folder))
+    if refresh or key not in _PANELS:
         ship_package(spark)
         _PANELS[key] = Panel(spark, folder)
     return _PANELS[key]

@@ -22,16 +22,18 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "macropanel", conf: dict[str, str] | None = None
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "macropanel", conf: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the settings the operators assume: UTC dates, AQE on, Arrow on, no UI.
 
-    ``conf`` adds or overrides settings, such as ``spark.driver.memory`` for a local run.
+    ``conf`` adds or overrides settings, such as ``spark.driver.memory`` for a local run. Without
+    ``shuffle_partitions`` Spark's own or the cluster's setting holds; a small local run is faster with few.
     """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
