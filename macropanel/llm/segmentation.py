@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from macropanel.llm.text_arrays import mixed, span_hashes, text_slices, unit_floats
 
 BREAK, BLANK = 0xFF, 0x20  # a byte that UTF-8 never uses parts the texts
-SAMPLES, ENCODE_BYTES, BLOCK = 2, 2 << 20, 128
+SAMPLES, ENCODE_BYTES, BLOCK = 2, 3 << 19, 128
 LEAST_MASS = -40.0  # sets with less of the whole chance, as a logarithm, can't win at double precision
 SEGMENTATIONS = "array<struct<ids:array<int>,log_prob:double,perturbed:double,log_inclusion:double>>"
 
@@ -278,38 +278,37 @@ def decode_ids(ids: np.ndarray, pieces: Pieces) -> str:
     return b"".join([content[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
 
 
-def segmentations(spark: SparkSession, pieces: Pieces, samples: int = SAMPLES) -> Callable[[Column, Column], Column]:
-    """A column function from a text and its row key to ``samples`` different encodings of the whole text.
+def encoded_columns(texts: pa.Array, keys: pa.Array, pieces: Pieces, samples: int) -> list[pa.Array]:
+    """The sampled encodings of some texts as a nested column, and whether each text's first one decodes to it."""
+    texts = texts.fill_null("")
+    found = encode_texts(texts, keys.to_numpy(zero_copy_only=False), pieces, samples)
+    exact = [decode_ids(f[0][0], pieces) == t for f, t in zip(found, texts.to_pylist(), strict=True)]
+    flat = [s for f in found for s in f]
+    sizes = np.cumsum([0, *(len(s[0]) for s in flat)])
+    ids = pa.ListArray.from_arrays(
+        pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *(s[0] for s in flat)]))
+    )
+    numbers = [pa.array([s[i] for s in flat], pa.float64()) for i in (1, 2, 3)]
+    rows = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_prob", "perturbed", "log_inclusion"])
+    return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows), pa.array(exact, pa.bool_())]
 
-    The result has ``encodings`` and ``round_trip``, whether the first one decodes to the text. Equal keys and
-    texts give equal results. Texts with fewer segmentations give them all; a null or empty text has one, without
-    pieces.
-    """
-    shared = spark.sparkContext.broadcast(pieces)
 
-    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        vocabulary, texts = shared.value, texts.fill_null("")
-        found = encode_texts(texts, keys.to_numpy(zero_copy_only=False), vocabulary, samples)
-        exact = [decode_ids(f[0][0], vocabulary) == t for f, t in zip(found, texts.to_pylist(), strict=True)]
-        flat = [s for f in found for s in f]
-        sizes = np.cumsum([0, *(len(s[0]) for s in flat)])
-        ids = pa.ListArray.from_arrays(
-            pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *(s[0] for s in flat)]))
-        )
-        numbers = [pa.array([s[i] for s in flat], pa.float64()) for i in (1, 2, 3)]
-        rows = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_prob", "perturbed", "log_inclusion"])
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), rows)
-        return pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["encodings", "round_trip"])
+def with_encodings(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES, id_col: str = "doc_id") -> DataFrame:
+    """``id_col``, ``encodings``: ``samples`` different encodings of the whole text, and ``round_trip``.
 
-    call = F.arrow_udf(encode, f"struct<encodings:{SEGMENTATIONS},round_trip:boolean>").asNondeterministic()
-    return lambda text, key: call(text, F.xxhash64(key))
+    Equal ids and texts give equal results. Texts with fewer segmentations give them all; a null or empty text
+    has one, without pieces. Rows leave a task slice by slice, so its memory doesn't grow with the batch.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, _ in text_slices(batches, limit=ENCODE_BYTES):
+            columns = encoded_columns(rows.column("text"), rows.column("key"), shared.value, samples)
+            yield pa.RecordBatch.from_arrays([rows.column("id"), *columns], [id_col, "encodings", "round_trip"])
 
-def with_encodings(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES, id_col: str = "doc_id") -> DataFrame:
-    """``id_col, encodings, round_trip`` of every row of ``docs``, sampled by its id."""
-    encode = segmentations(docs.sparkSession, pieces, samples)
-    found = docs.select(id_col, encode(F.col("text"), F.col(id_col)).alias("found"))
-    return found.select(id_col, "found.encodings", "found.round_trip")
+    rows = docs.select(F.col(id_col).alias("id"), "text", F.xxhash64(id_col).alias("key"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, encodings {SEGMENTATIONS}, round_trip boolean")
 
 
 def decoded(spark: SparkSession, pieces: Pieces) -> Callable[[Column], Column]:
