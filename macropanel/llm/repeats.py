@@ -236,8 +236,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
     wanted = firsts.join(shared, "brief").select("text_id", "shared")
     texts = stored(rows.join(wanted, F.col("rank") == F.col("text_id")).select("text_id", "text", "shared"))
     forms = stored(_by_text(_settle(texts, open_forms, buckets, "forms"), "gone", "open"))
-    strings = _by_text(_settle(texts.select("text_id", "text").join(forms, "text_id"), open_strings, buckets, "keys"), "gone")
+    # only texts with something left to compare, and later only those with something to remove, are read again
+    undecided = forms.select("text_id", "open").where(F.exists("open", lambda b: F.length(b) > 0))
+    strings = _by_text(_settle(texts.select("text_id", "text").join(undecided, "text_id"), open_strings, buckets, "keys"), "gone")
     gone = forms.select("text_id", "gone").union(strings).groupBy("text_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    gone = gone.where(F.exists("gone", lambda b: F.length(b) > 0))
     results = texts.select("text_id", "text").join(gone, "text_id").mapInArrow(
         cut, "text_id bigint, n_removed bigint, n_spans bigint, kept string"
     )
