@@ -13,6 +13,8 @@ with the closed-form sigma update.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 
 N_CHANGEPOINTS = 25
@@ -131,7 +133,7 @@ def _feature_sign(H, b, l1, x, tol=1e-12):
     return None
 
 
-def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_every=25):
+def _solve_coefficients(G, b, ridge, l1, theta, tol=1e-10, polish_every=25):
     """Minimise ``0.5 th'Hth - b'th + sum l1 |th|`` with ``H = G + diag(ridge)``.
 
     Accelerated proximal gradient (with restarts) finds the support; every ``polish_every`` steps the
@@ -149,11 +151,13 @@ def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_eve
 
     x, z, tk = theta.copy(), theta.copy(), 1.0
     prev = np.inf
-    for it in range(1, iters + 1):
+    for it in count(1):
         u = z - (H @ z - b) / L
         x_new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
         val = value(x_new)
         if val > prev:
+            if tk == 1.0:  # not even a plain step gets lower
+                return x
             z, tk = x.copy(), 1.0
             continue
         t_new = (1 + np.sqrt(1 + 4 * tk * tk)) / 2
@@ -165,8 +169,7 @@ def _solve_coefficients(G, b, ridge, l1, theta, iters=400, tol=1e-10, polish_eve
             if exact is not None and value(exact) <= val + 1e-12:
                 return exact
             if done:
-                break
-    return x
+                return x
 
 
 # Noise, as a share of the largest value, that even a perfectly fitted series keeps.
@@ -193,8 +196,8 @@ def fit(seconds: np.ndarray, values: np.ndarray) -> dict:
     theta[0], theta[1] = k0, y[0] - k0 * t[0]
     sigma = 1.0
     prior_var = np.concatenate([[TREND_PRIOR**2] * 2, np.full(n_cp, np.inf), np.full(X.shape[1], SEASONALITY_PRIOR**2)])
-    last = np.inf
-    for _ in range(200):
+    last, gain = np.inf, np.inf
+    while last == np.inf or gain > 1e-10 * max(1.0, abs(last)):  # no step raises the objective, which is bounded below
         s2 = sigma * sigma
         ridge = np.where(np.isinf(prior_var), 0.0, s2 / prior_var)
         l1 = np.concatenate([[0.0, 0.0], np.full(n_cp, s2 / CHANGEPOINT_PRIOR), np.zeros(X.shape[1])])
@@ -205,9 +208,7 @@ def fit(seconds: np.ndarray, values: np.ndarray) -> dict:
         sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4 * a * rss)) / (2 * a))), LEAST_SIGMA)
         params = _pack(start, t_scale, y_scale, theta, sigma, s, n_cp)
         value = objective(params, t, y, X)
-        if abs(last - value) < 1e-10 * max(1.0, abs(value)):
-            break
-        last = value
+        gain, last = last - value, value
     params["n_obs"] = n
     return params
 
@@ -258,6 +259,9 @@ def interval(params: dict, seconds: np.ndarray, seed, samples: int = N_SAMPLES,
         if hit.size:
             starts = np.cumsum(counts)[hit] - counts[hit]
             trend[np.ix_(hit, ahead)] += np.add.reduceat(change, starts, axis=0)
-    sims = (trend + yearly + rng.normal(0.0, params["sigma_obs"], (samples, len(t)))) * params["y_scale"]
+    noise = np.empty((samples, len(t)))
+    for part in (t > 1, t <= 1):  # the future first, so that it doesn't depend on how much history is asked for
+        noise[:, part] = rng.normal(0.0, params["sigma_obs"], (samples, int(part.sum())))
+    sims = (trend + yearly + noise) * params["y_scale"]
     lo = 100 * (1 - width) / 2
     return np.percentile(sims, lo, axis=0), np.percentile(sims, 100 - lo, axis=0)

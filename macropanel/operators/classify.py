@@ -106,15 +106,18 @@ def fit_logistic_folds(scaled: DataFrame) -> DataFrame:
     return map_groups(train, ["series_id", "fold"], _fit_logistic_group, LOGISTIC_SCHEMA)
 
 
+def _predictions(test: DataFrame, probability: Column) -> DataFrame:
+    scored = test.select("series_id", "path", "row_no", "fold", F.col("is_hike").alias("actual"), probability.alias("probability"))
+    return scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
+
+
 def logistic_classifier(scaled: DataFrame, models: DataFrame) -> DataFrame:
     """Hike probability of each test row from its fold's logistic model; predicted 1 at 0.5 or more."""
     test = scaled.filter(F.col("role") == "test").join(models, ["series_id", "fold"])
     z = F.array(*[F.col(f"z_{c}") for c in FEATURES])
     margin = F.col("intercept") + F.aggregate(F.zip_with("coef", z, lambda w, x: w * x), F.lit(0.0), lambda a, v: a + v)
     prob = F.coalesce(F.col("constant"), F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
-    return test.select("series_id", "path", "row_no", "fold", prob.alias("probability")).withColumn(
-        "predicted", (F.col("probability") >= 0.5).cast("int")
-    )
+    return _predictions(test, prob)
 
 
 BOOSTED_SCHEMA = T.StructType(
@@ -164,27 +167,22 @@ def tree_margin(trees: Column, x: Column, depth: int = 3) -> Column:
     return F.aggregate(trees, F.lit(0.0), lambda acc, tree: acc + leaf_value(tree))
 
 
-def boosted_probability(x: Column) -> Column:
-    """Hike probability from a joined model row (``constant``, ``base``, ``trees``) and features ``x``."""
-    margin = F.col("base") + tree_margin(F.col("trees"), x)
-    return F.coalesce(F.col("constant"), F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+def boosted_probability(x: Column, model: str = "") -> Column:
+    """Hike probability from a joined model row (``constant``, ``base``, ``trees``, after the prefix ``model``) and features ``x``."""
+    margin = F.col(f"{model}base") + tree_margin(F.col(f"{model}trees"), x)
+    return F.coalesce(F.col(f"{model}constant"), F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 def boosted_classifier(folds: DataFrame, models: DataFrame) -> DataFrame:
     """Hike probability of each test row from its fold's boosted model; predicted 1 at 0.5 or more."""
     test = folds.filter(F.col("role") == "test").join(models, ["series_id", "fold"])
-    return test.select("series_id", "path", "row_no", "fold", boosted_probability(feature_vector()).alias("probability")).withColumn(
-        "predicted", (F.col("probability") >= 0.5).cast("int")
-    )
+    return _predictions(test, boosted_probability(feature_vector()))
 
 
-def walk_forward_evaluate(folds: DataFrame, logistic: DataFrame, boosted: DataFrame) -> DataFrame:
+def walk_forward_evaluate(logistic: DataFrame, boosted: DataFrame) -> DataFrame:
     """Held-out predictions of both models with the actual outcome."""
-    actual = folds.filter(F.col("role") == "test").select("path", "row_no", "fold", F.col("is_hike").alias("actual"))
     both = logistic.withColumn("model", F.lit("logistic_regression")).unionByName(boosted.withColumn("model", F.lit("boosted_trees")))
-    return both.join(actual, ["path", "row_no", "fold"]).select(
-        "series_id", "model", "fold", "path", "row_no", "actual", "probability", "predicted"
-    )
+    return both.select("series_id", "model", "fold", "path", "row_no", "actual", "probability", "predicted")
 
 
 def fold_metrics(predictions: DataFrame) -> DataFrame:

@@ -97,6 +97,27 @@ def extract_links(pages: DataFrame, phrase: str = MINUTES_PHRASE) -> DataFrame:
     return found.filter(F.contains("text", F.lit(phrase)))
 
 
+def listing_pages(years: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per fiscal year, the latest good fetch of its listing page (null if none), and whether only bad ones exist.
+
+    The URL of a year's listing page ends in ``year=`` and the year's label.
+    """
+    good = F.col("http_status") == 200
+    listed = pages.select("series_id", "page_id", "fetched_at", good.alias("good"), F.regexp_extract("url", "year=([0-9]{4}-[0-9]{4})$", 1).alias("fiscal_year"))
+    latest = F.max_by(F.when(F.col("good"), F.col("page_id")), F.when(F.col("good"), F.struct("fetched_at", "page_id")))
+    found = listed.filter(F.col("fiscal_year") != "").groupBy("series_id", "fiscal_year").agg(latest.alias("page_id"), (~F.bool_or("good")).alias("failed"))
+    return years.join(found, ["series_id", "fiscal_year"], "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+
+
+def year_links(listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """The minutes links of each year's listing page in page order, an empty list where there are none."""
+    chosen = pages.join(listings.select("page_id"), "page_id", "left_semi")
+    links = extract_links(chosen).groupBy("page_id").agg(F.array_sort(F.collect_list(F.struct("pos", "text", "href"))).alias("l"))
+    plain = F.transform("l", lambda x: F.struct(x["text"].alias("text"), x["href"].alias("href")))
+    none = F.array().cast("array<struct<text:string,href:string>>")
+    return listings.join(links, "page_id", "left").select("series_id", "fiscal_year", "failed", F.coalesce(plain, none).alias("links"))
+
+
 def minutes_pages(matched: DataFrame, pages: DataFrame) -> DataFrame:
     """The page that holds each matched meeting's minutes: ``series_id, meeting_date, url, page_id``.
 

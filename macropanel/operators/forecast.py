@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from macropanel.operators.grouping import map_groups
 
 from macropanel.numeric import additive as A
+from macropanel.session import compute_partitions
 
 MIN_FIT_ROWS = 24
 INITIAL_DAYS = 2555
@@ -65,10 +66,6 @@ def forecast_fit(data: DataFrame) -> DataFrame:
     return map_groups(data.select("series_id", "ds", "y", seconds(F.col("ds")).alias("sec")), ["series_id"], _fit_group, FIT_SCHEMA)
 
 
-def last_history_date(params: DataFrame) -> Column:
-    return F.date_from_unix_date(F.round((F.col("start") + F.col("t_scale")) / 86400.0).cast("int"))
-
-
 def trend_expr(ds: Column) -> Column:
     t = (seconds(ds) - F.col("start")) / F.col("t_scale")
     hinge = F.aggregate(F.zip_with("changepoints_t", "delta", lambda s, d: d * F.greatest(t - s, F.lit(0.0))), F.lit(0.0), lambda a, v: a + v)
@@ -85,41 +82,43 @@ def yearly_expr(ds: Column, order: int = A.YEARLY_ORDER) -> Column:
     return F.col("y_scale") * F.aggregate(F.sequence(F.lit(1), F.lit(order)), F.lit(0.0), term)
 
 
-def forecast_calendar(data: DataFrame, params: DataFrame, horizon: int) -> DataFrame:
-    """History dates of each fitted series plus ``horizon`` month starts after its last one."""
-    history = data.join(params.select("series_id"), "series_id", "left_semi").select(
-        "series_id", "ds", F.lit(False).alias("is_future"), F.lit(None).cast("int").alias("step")
-    )
-    if horizon <= 0:
-        return history
-    future = params.select("series_id", last_history_date(params).alias("_last"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    future = future.select("series_id", F.add_months("_last", F.col("step")).alias("ds"), F.lit(True).alias("is_future"), "step")
-    return history.unionByName(future)
-
+def interval_bounds(params: pd.DataFrame, days: pd.Series) -> pd.DataFrame:
+    """Per series, the interval at each of its dates (days since 1970-01-01, ascending)."""
+    found = [
+        A.interval(row, np.asarray(at, dtype=float) * A.DAY, [int(row["series_id"]) % (2**63), 0])
+        for row, at in zip(params.to_dict("records"), days, strict=True)
+    ]
+    return pd.DataFrame({"lower": [lo for lo, _ in found], "upper": [hi for _, hi in found]})
 
-INTERVAL_SCHEMA = "series_id long, ds date, yhat_lower double, yhat_upper double"
 
+def forecast_predict(data: DataFrame, params: DataFrame, horizon: int = 6, history: bool = True) -> DataFrame:
+    """Point forecast, trend and yearly parts natively; 90% interval from seeded simulated paths.
 
-def _interval_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ds")
-    first = pdf.iloc[0]
-    params = {c: first[c] for c in PARAM_COLUMNS}
-    seed = [int(first["series_id"]) % (2**63), int(first["seed_salt"])]
-    lo, hi = A.interval(params, pdf["sec"].to_numpy(dtype=float), seed)
-    return pd.DataFrame({"series_id": pdf["series_id"].to_numpy(), "ds": pdf["ds"].to_numpy(), "yhat_lower": lo, "yhat_upper": hi})
-
-
-def forecast_predict(data: DataFrame, params: DataFrame, horizon: int = 6) -> DataFrame:
-    """Point forecast, trend and yearly parts natively; 90% interval from seeded simulated paths."""
-    cal = forecast_calendar(data, params, horizon).join(params, "series_id")
-    points = cal.select(
-        "series_id", "ds", "is_future", "step", trend_expr(F.col("ds")).alias("trend"), yearly_expr(F.col("ds")).alias("yearly"),
-    ).withColumn("yhat", F.col("trend") + F.col("yearly"))
-    sims = cal.select("series_id", "ds", seconds(F.col("ds")).alias("sec"), F.lit(0).alias("seed_salt"), *PARAM_COLUMNS)
-    bounds = map_groups(sims, ["series_id"], _interval_group, INTERVAL_SCHEMA)
-    return points.join(bounds, ["series_id", "ds"]).select(
-        "series_id", "ds", "is_future", "step", "yhat", "yhat_lower", "yhat_upper", "trend", "yearly"
+    Rows are the months of each fitted series' history, unless ``history`` is false, and the ``horizon`` months after
+    it. A series goes to its simulation as one row with an array of dates; future months get the same interval
+    with and without the history.
+    """
+    if horizon < 1:
+        raise ValueError(f"horizon must be at least 1, got {horizon!r}")
+    series = params
+    if history:
+        series = params.join(data.groupBy("series_id").agg(F.array_sort(F.collect_list("ds")).alias("past")), "series_id")
+    else:
+        series = params.withColumn("past", F.array().cast("array<date>"))
+    last = F.date_from_unix_date(F.round((F.col("start") + F.col("t_scale")) / A.DAY).cast("int"))
+    ahead = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda i: F.add_months(last, i))
+    series = series.repartition(compute_partitions(params.sparkSession), "series_id").withColumn("ds", F.concat("past", ahead))
+    simulate = F.pandas_udf(interval_bounds, "lower array<double>, upper array<double>")
+    bounds = simulate(F.struct("series_id", *PARAM_COLUMNS), F.transform("ds", F.unix_date))
+    dated = series.withColumn("bounds", bounds).select(
+        "series_id", *PARAM_COLUMNS, F.size("past").alias("n_past"),
+        F.posexplode(F.arrays_zip("ds", F.col("bounds.lower").alias("lower"), F.col("bounds.upper").alias("upper"))).alias("pos", "at"),
     )
+    step, ds = F.col("pos") - F.col("n_past") + 1, F.col("at.ds")
+    return dated.select(
+        "series_id", ds.alias("ds"), (step > 0).alias("is_future"), F.when(step > 0, step).alias("step"),
+        trend_expr(ds).alias("trend"), yearly_expr(ds).alias("yearly"), F.col("at.lower").alias("yhat_lower"), F.col("at.upper").alias("yhat_upper"),
+    ).select("series_id", "ds", "is_future", "step", (F.col("trend") + F.col("yearly")).alias("yhat"), "yhat_lower", "yhat_upper", "trend", "yearly")
 
 
 def backtest_cutoffs(data: DataFrame, initial: int = INITIAL_DAYS, period: int = PERIOD_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -253,25 +252,20 @@ def forecast_tail(predictions: DataFrame, months: int, max_months: int = 24) ->
     )
 
 
-def serve_requests(requests: DataFrame, predictions: DataFrame, params: DataFrame, max_horizon: int = 24):
+def serve_requests(requests: DataFrame, predictions: DataFrame, max_horizon: int = 24):
     """Answer forecast requests from one forecast per series; returns ``(answers, rejects)``.
 
     A request needs a horizon in 1..``max_horizon`` and a fitted series; others are rejected with a
-    reason. Values are rounded half to even to 2 decimals.
+    reason. Values are rounded half to even to 2 decimals. A series' months travel as one array, so the requests, of
+    which one series may have most, are joined once.
     """
-    fitted = params.select("series_id").withColumn("_fitted", F.lit(True))
-    checked = requests.join(fitted, "series_id", "left")
-    h = F.col("horizon_months")
-    reason = (
-        F.when(h.isNull(), "missing_horizon")
-        .when((h < 1) | (h > max_horizon), "horizon_out_of_range")
-        .when(F.col("_fitted").isNull(), "unknown_or_unfit_series")
-    )
-    checked = checked.withColumn("reason", reason)
+    month = F.struct("step", "ds", *[F.bround(c, 2).alias(c) for c in ["yhat", "yhat_lower", "yhat_upper"]])
+    months = predictions.filter(F.col("is_future")).groupBy("series_id").agg(F.array_sort(F.collect_list(month)).alias("_months"))
+    in_range = F.coalesce(F.col("horizon_months").between(1, max_horizon), F.lit(False))
+    reason = F.when(~in_range, "bad_horizon").when(F.col("_months").isNull(), "no_model")
+    checked = requests.join(months, "series_id", "left").withColumn("reason", reason)
     rejects = checked.filter(F.col("reason").isNotNull()).select("request_id", "series_id", "requested_at", "horizon_months", "reason")
-    ok = checked.filter(F.col("reason").isNull()).select("request_id", "series_id", "horizon_months")
-    future = predictions.filter(F.col("is_future")).select("series_id", "step", "ds", "yhat", "yhat_lower", "yhat_upper")
-    answers = ok.join(future, "series_id").filter(F.col("step") <= F.col("horizon_months")).select(
-        "request_id", "series_id", "step", "ds", *[F.bround(c, 2).alias(c) for c in ["yhat", "yhat_lower", "yhat_upper"]]
+    answers = checked.filter(F.col("reason").isNull()).select(
+        "request_id", "series_id", F.inline(F.slice("_months", F.lit(1), F.col("horizon_months")))
     )
     return answers, rejects

@@ -34,15 +34,15 @@ def scenario_features(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
 def score_rows(rows: DataFrame, models: DataFrame, card: DataFrame):
     """Score feature rows with each series' model; returns ``(scored, rejects)``.
 
-    A row missing a feature or whose series has no trained classifier is rejected with a reason;
-    absurd but present values are scored as given.
+    A row missing a feature or whose series has no classifier with a reliability card is rejected with a
+    reason; absurd but present values are scored as given.
     """
     missing = F.exists(feature_vector(), lambda x: x.isNull())
     notes = card.select("series_id", "reliability_note", "mean_f1")
-    served = models.drop("fold").join(notes, "series_id", "left").withColumn("_model", F.lit(True))
+    served = models.drop("fold").join(notes, "series_id").withColumn("_model", F.lit(True))
     # models and notes are one row per series; the requests, of which one series may have most, are joined once
     checked = rows.join(served, "series_id", "left").withColumn(
-        "reason", F.when(missing, "missing_feature").when(F.col("_model").isNull(), "no_trained_classifier")
+        "reason", F.when(missing, "missing_feature").when(F.col("_model").isNull(), "no_model")
     )
     rejects = checked.filter(F.col("reason").isNotNull()).select(*rows.columns, "reason")
     prob = boosted_probability(feature_vector())

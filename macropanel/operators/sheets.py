@@ -3,15 +3,8 @@
 A sheet arrives as one row per spreadsheet row: ``path``, ``row_no`` and ``cells`` by position. Row 0 is
 a header, and a fixed number of title rows follow before the data; blank rows can sit anywhere.
 
-Finding where the data starts is the only step that depends on row order inside a file. A window over
-``path`` would put a whole workbook into one task, and one national workbook may hold a large share of
-all rows, so the start is found by aggregation instead:
-
-1. count non-blank rows per ``path`` and power-of-two band of ``row_no`` (a partial aggregate);
-2. a window over the at most 32 bands of each path finds the first band by which ``skip`` non-blank rows
-   have been seen;
-3. only rows inside that band are ranked. The band ends before twice the position of the last title row,
-   so the ranked set is bounded by where the titles sit, not by how large the sheet is.
+Finding where the data starts is the only step that depends on row order inside a file: it takes the first
+non-blank rows of each workbook, and Spark keeps only so many per workbook before the shuffle.
 """
 
 from __future__ import annotations
@@ -96,6 +89,35 @@ def index_observations(index_cells: DataFrame, skip: int = 4, labels: dict[str,
     )
 
 
+def index_sheet_audit(index_cells: DataFrame, skip: int = 4) -> DataFrame:
+    """Per workbook, how many component rows were read, and how many were lost or spoilt, by cause.
+
+    ``n_kept`` rows are those of :func:`index_observations`. ``n_label_lost`` rows have a readable month but a label
+    with other letter case or outer white space, ``n_month_lost`` ones the right label but no readable month. Of the
+    kept rows, ``n_value_null`` have no number, and ``n_repeated`` share month and component with another row of
+    the series.
+    """
+    exact, loose = F.get("cells", 2), F.lower(strip_ws(F.get("cells", 2)))
+    rows = sheet_data_rows(index_cells, skip, keep=loose.isin([label.lower() for label in COMPONENT_LABELS]))
+    right, date = exact.isin(list(COMPONENT_LABELS)), parse_month(F.get("cells", 1))
+    rows = rows.select(
+        "series_id", "path", loose.alias("label"), date.alias("date"), right.alias("right"), decimal_number(F.get("cells", 8)).alias("value")
+    )
+    kept = F.col("right") & F.col("date").isNotNull()
+    counts = rows.groupBy("series_id", "path", "label", "date").agg(
+        F.count_if(kept).alias("n_kept"),
+        F.count_if(~F.col("right") & F.col("date").isNotNull()).alias("n_label_lost"),
+        F.count_if(F.col("right") & F.col("date").isNull()).alias("n_month_lost"),
+        F.count_if(kept & F.col("value").isNull()).alias("n_value_null"),
+    )
+    in_series = F.sum("n_kept").over(Window.partitionBy("series_id", "label", "date"))
+    counts = counts.withColumn("n_repeated", F.when(in_series > 1, F.col("n_kept")).otherwise(0))
+    names = ["n_kept", "n_label_lost", "n_month_lost", "n_value_null", "n_repeated"]
+    totals = counts.groupBy("series_id", "path").agg(*[F.sum(n).alias(n) for n in names])
+    books = index_cells.select("series_id", "path").distinct().join(totals, ["series_id", "path"], "left")
+    return books.select("series_id", "path", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+
 def decision_events(decision_cells: DataFrame, skip: int = 3) -> DataFrame:
     """Policy decisions parsed from decision workbook rows: date, rate, signed bps change and label.
 

@@ -34,7 +34,7 @@ def final_models(p: Panel) -> DataFrame:
 def evaluation(p: Panel) -> DataFrame:
     def build():
         f = folds(p)
-        return C.walk_forward_evaluate(f, C.logistic_classifier(scaled(p), logistic_models(p)), C.boosted_classifier(f, boosted_models(p)))
+        return C.walk_forward_evaluate(C.logistic_classifier(scaled(p), logistic_models(p)), C.boosted_classifier(f, boosted_models(p)))
 
     return p.keep("evaluation", build)
 
@@ -65,13 +65,13 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the class-balanced logistic model."""
     p = panel(spark, folder)
-    return C.logistic_classifier(scaled(p), logistic_models(p))
+    return C.logistic_classifier(scaled(p), logistic_models(p)).drop("actual")
 
 
 def boosted_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the boosted tree model."""
     p = panel(spark, folder)
-    return C.boosted_classifier(folds(p), boosted_models(p))
+    return C.boosted_classifier(folds(p), boosted_models(p)).drop("actual")
 
 
 def walk_forward_evaluate(spark: SparkSession, folder: str) -> DataFrame:

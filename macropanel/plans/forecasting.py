@@ -23,6 +23,10 @@ def predictions(p: Panel, horizon: int = 6) -> DataFrame:
     return p.keep(f"forecast_{horizon}", lambda: FC.forecast_predict(data(p), params(p), horizon), reliable=True)
 
 
+def ahead(p: Panel, horizon: int) -> DataFrame:
+    return p.keep(f"ahead_{horizon}", lambda: FC.forecast_predict(data(p), params(p), horizon, history=False), reliable=True)
+
+
 def backtest(p: Panel) -> DataFrame:
     return p.keep("backtest", lambda: FC.forecast_backtest(data(p), params(p)), reliable=True)
 
@@ -49,15 +53,7 @@ def forecast_tail(spark: SparkSession, folder: str, months: int = 6) -> DataFram
     """The next ``months`` (1 to 24) forecast months per series, rounded, with ISO dates."""
     if isinstance(months, bool) or not isinstance(months, int) or not 1 <= months <= SERVE_HORIZON:
         raise ValueError(f"months must be an integer in 1..{SERVE_HORIZON}, got {months!r}")
-    return FC.forecast_tail(predictions(panel(spark, folder), months), months, SERVE_HORIZON)
-
-
-def forecast_requests_serve(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
-    """Answers to forecast requests; rejected requests are written with a reason."""
-    p = panel(spark, folder)
-    answers, rejects = FC.serve_requests(p.table("forecast_requests"), predictions(p, SERVE_HORIZON), params(p), SERVE_HORIZON)
-    rejects.write.mode("errorifexists").parquet(rejects_dir or f"{p.output_dir('forecast_requests_serve')}/rejects")
-    return answers
+    return FC.forecast_tail(ahead(panel(spark, folder), months), months, SERVE_HORIZON)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

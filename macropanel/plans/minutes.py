@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macropanel.operators import documents as D
 from macropanel.operators import summaries as S
@@ -77,6 +78,41 @@ def minutes_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return _corpus(panel(spark, folder))
 
 
+def link_catalog_build(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Minutes links of every fiscal year with a meeting, from the stored listing pages.
+
+    New years are appended to the catalog store as JSON per series, from fiscal year to links; saved years are not
+    read again. A year whose listing page was never fetched well is returned without links but not saved, so the
+    next run tries it again.
+    """
+    p = panel(spark, folder)
+    store = store_dir or p.store_dir("link_catalogs")
+    schema = StructType.fromDDL("series_id bigint, catalog_json string")
+
+    def saved_years() -> DataFrame | None:
+        catalogs = read_store(spark, store, schema)
+        if catalogs is None:
+            return None
+        return catalogs.select("series_id", F.explode(F.from_json("catalog_json", files.CATALOG_TYPE)).alias("fiscal_year", "links"))
+
+    years, pages, known = S.fiscal_years(p.events), p.table("minutes_pages"), saved_years()
+    todo = years if known is None else years.join(known, ["series_id", "fiscal_year"], "left_anti")
+    built = D.year_links(D.listing_pages(todo, pages), pages).filter(~F.col("failed"))
+    entries = F.map_from_entries(F.collect_list(F.struct("fiscal_year", "links")))
+    built.groupBy("series_id").agg(F.to_json(entries).alias("catalog_json")).write.mode("append").parquet(store)
+    known = saved_years()
+    failed = years.join(known, ["series_id", "fiscal_year"], "left_anti").withColumn("links", F.array().cast(known.schema["links"].dataType))
+    return known.unionByName(failed)
+
+
+def text_corpus(spark: SparkSession, folder: str, corpus_dir: str | None = None) -> DataFrame:
+    """The minutes as text files, one per meeting in its series' folder, read back as a table; existing files stay."""
+    p = panel(spark, folder)
+    root = corpus_dir or p.store_dir("text_corpus")
+    files.write_text_corpus(_corpus(p).select("series_id", F.col("meeting_date").alias("date"), "text"), root)
+    return files.read_text_corpus(spark, root).select("series_id", F.col("date").alias("meeting_date"), "text")
+
+
 def minutes_collection(spark: SparkSession, folder: str, out_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
     """The whole minutes job.
 

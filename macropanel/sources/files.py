@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,10 +107,55 @@ def links_to_catalog_json(links: DataFrame, keys: tuple[str, ...] = ("series_id"
     )
 
 
+def _store_uri(folder: str) -> str:
+    """``folder`` as Arrow's file systems take it; Spark also writes local paths as ``file:/path``."""
+    return re.sub("^file:/+", "file:///", folder) if ":/" in folder else os.path.abspath(folder)
+
+
+def write_text_corpus(docs: DataFrame, folder: str) -> None:
+    """Write each row's text to ``<folder>/series_id=<id>/<date>.txt`` as UTF-8; files that exist are left as they are.
+
+    Tasks write through Arrow's file systems, so ``folder`` can be a local path or a URI of a shared store. A text
+    gets its name only when it is complete, so a lost task leaves no partial document.
+    """
+    root = _store_uri(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                home = f"{base}/series_id={row['series_id']}"
+                target = f"{home}/{row['date'].isoformat()}.txt"
+                if store.get_file_info(target).type == fs.FileType.NotFound:
+                    store.create_dir(home)
+                    draft = f"{home}/_{uuid.uuid4().hex}"
+                    with store.open_output_stream(draft, compression=None) as out:
+                        out.write((row["text"] or "").encode())
+                    store.move(draft, target)
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    docs.select("series_id", "date", "text").mapInArrow(write, "n bigint").write.format("noop").mode("overwrite").save()
+
+
 def read_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """One document per file named ``yyyy-MM-dd.txt``: its date and whole text."""
-    df = spark.read.option("wholetext", True).text(folder).select("value", F.col("_metadata.file_name").alias("f"))
-    return df.select(
-        F.try_to_date(F.regexp_extract("f", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("date"),
-        F.col("value").alias("text"),
-    ).filter(F.col("date").isNotNull())
+    """One document per file named ``yyyy-MM-dd.txt``: the series of its folder, its date and its whole text.
+
+    Spark's own readers leave out empty files, so tasks read through Arrow's file systems, each some series' folders.
+    """
+    root = _store_uri(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for home, series in zip(batch.column("home").to_pylist(), batch.column("series_id").to_pylist(), strict=True):
+                for info in store.get_file_info(fs.FileSelector(home)):
+                    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}\.txt", info.base_name):
+                        with store.open_input_stream(info.path, compression=None) as file:
+                            text = file.read().decode()
+                        yield pa.RecordBatch.from_pydict({"series_id": [series], "day": [info.base_name[:10]], "text": [text]})
+
+    store, base = fs.FileSystem.from_uri(root)
+    folders = [f for f in store.get_file_info(fs.FileSelector(base, allow_not_found=True)) if re.fullmatch("series_id=-?[0-9]+", f.base_name)]
+    homes = spark.createDataFrame([(f.path, int(f.base_name[10:])) for f in folders], "home string, series_id bigint")
+    texts = homes.mapInArrow(read, "series_id bigint, day string, text string")
+    return texts.select("series_id", F.try_to_date("day", "yyyy-MM-dd").alias("date"), "text").filter(F.col("date").isNotNull())

@@ -44,7 +44,7 @@ def test_models_learn_planted_rule_and_metrics_agree(spark):
     scaled = C.standardize(folds)
     logit = C.logistic_classifier(scaled, C.fit_logistic_folds(scaled))
     boosted = C.boosted_classifier(folds, C.fit_boosted_models(folds.filter(F.col("role") == "train")))
-    preds = C.walk_forward_evaluate(folds, logit, boosted)
+    preds = C.walk_forward_evaluate(logit, boosted)
     metrics = {(r.series_id, r.model, r.fold): r for r in C.fold_metrics(preds).collect()}
     by_key = {}
     for r in preds.collect():
