@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -11,42 +11,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from macropanel.llm.scratch import stored
-from macropanel.llm.text_arrays import LOWER, SPACE, mixed, span_hashes, text_slices, word_bounds
+from macropanel.llm.text_arrays import LOWER, MULTIPLIER, SPACE, mixed, span_hashes, text_slices, word_bounds
 
-SAMPLES, TERMS, BLOCK = 64, 1 << 16, 4096
+SAMPLES, BLOCK = 64, 4096
+KEPT = 1 << 16
 EMPTY = bytes(2 * SAMPLES)
+FACTORS = mixed(np.arange(1, 5 * SAMPLES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def draws(terms: np.ndarray) -> np.ndarray:
+    """Per term and sample, from the term's 64-bit hash alone: gamma(2, 1) steps, uniform shifts, log gamma(2, 1) levels, and the result for weight 1."""
+    out = np.empty((4, len(terms), SAMPLES), dtype=np.float32)
+    for at in range(0, len(terms), 128):  # small enough for the processor's cache
+        step, shift, level, single = out[:, at : at + 128]
+        bits = terms[at : at + 128, None] * FACTORS
+        bits ^= bits >> np.uint64(32)
+        bits *= np.uint64(MULTIPLIER)
+        bits ^= bits >> np.uint64(29)
+        halves = bits.view(np.uint32).astype(np.float32)
+        halves += np.float32(0.5)
+        halves *= np.float32(2.0**-32 * (1 - 2.0**-23))  # below 1 after rounding, too
+        one, two, three, four = (halves[:, n * SAMPLES : (n + 1) * SAMPLES] for n in range(4))
+        np.log(-np.log(one * two), out=level)
+        np.negative(np.log(three * four), out=step)
+        shift[:] = halves[:, 4 * SAMPLES : 5 * SAMPLES]
+        single[:] = level + step * shift - step
+    return out
 
 
 @cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and sample: gamma(2, 1) steps, uniform shifts, log gamma(2, 1) levels, and the result for weight 1."""
-    rng = np.random.default_rng(20_240_601)
-    shape = (TERMS, SAMPLES)
-    step = rng.standard_gamma(2.0, shape, dtype=np.float32)
-    shift = rng.random(shape, dtype=np.float32)
-    level = np.log(rng.standard_gamma(2.0, shape, dtype=np.float32))
-    return step, shift, level, level + step * shift - step
+def _kept() -> tuple[np.ndarray, np.ndarray]:
+    """Terms met lately, each in the place that its lower bits name, and their draws."""
+    return np.zeros(KEPT, dtype=np.uint64), np.repeat(draws(np.zeros(1, np.uint64)), KEPT, axis=1)
+
+
+def _draws_of(terms: np.ndarray) -> tuple[np.ndarray, Callable[[int, np.ndarray], np.ndarray]]:
+    """The results of terms for weight 1, and a function that gives one kind of draw for some of them."""
+    names, table = _kept()
+    place = (terms % np.uint64(KEPT)).astype(np.int64)
+    new = np.flatnonzero(names[place] != terms)
+    if len(new):
+        names[place[new]], table[:, place[new]] = terms[new], draws(terms[new])
+    lost = np.flatnonzero(names[place] != terms)  # two terms of this block have one place
+    single = table[3][place]
+    if not len(lost):
+        return single, lambda kind, some: table[kind][place[some]]
+    again = draws(terms[lost])
+    single[lost] = again[3]
+
+    def pick(kind: int, some: np.ndarray) -> np.ndarray:
+        out = table[kind][place[some]]
+        both, here, there = np.intersect1d(some, lost, return_indices=True)
+        out[here] = again[kind][there]
+        return out
+
+    return single, pick
 
 
 def signature(terms: np.ndarray, weights: np.ndarray) -> bytes:
-    """One 16-bit sample after another: the chance that two signatures agree in one is sum(min) / sum(max) of the weights."""
-    step, shift, level, single = _draws()
+    """One 16-bit sample after another: the chance that two signatures agree in one is sum(min) / sum(max) of the weights.
+
+    ``terms`` are 64-bit hashes, each given once.
+    """
     least = np.full(SAMPLES, np.inf, dtype=np.float32)
     chosen, columns = np.zeros(SAMPLES, dtype=np.uint64), np.arange(SAMPLES)
     for at in range(0, len(terms), BLOCK):
         term, weight = terms[at : at + BLOCK], weights[at : at + BLOCK]
-        value = single[term]
+        value, pick = _draws_of(term)
         notch = np.zeros(value.shape, dtype=np.float32)
         heavy = np.flatnonzero(weight > 1)
         if len(heavy):
-            r, b = step[term[heavy]], shift[term[heavy]]
+            r, b = pick(0, heavy), pick(1, heavy)
             notch[heavy] = np.floor(np.log(weight[heavy], dtype=np.float32)[:, None] / r + b)
-            value[heavy] = level[term[heavy]] - r * (notch[heavy] - b) - r
+            value[heavy] = pick(2, heavy) - r * (notch[heavy] - b) - r
         best = value.argmin(axis=0)
         low = value[best, columns]
         fresh = low < least
-        pick = (term[best].astype(np.uint64) << np.uint64(32)) + notch[best, columns].astype(np.uint64)
-        least, chosen = np.where(fresh, low, least), np.where(fresh, pick, chosen)
+        name = term[best] ^ mixed(notch[best, columns].astype(np.uint64))
+        least, chosen = np.where(fresh, low, least), np.where(fresh, name, chosen)
     return (mixed(chosen + np.uint64(1)) >> np.uint64(48)).astype("<u2").tobytes() if len(terms) else EMPTY
 
 
@@ -55,13 +97,9 @@ def fingerprints_of(texts: pa.Array) -> list[bytes]:
     out = []
     for rows, data, offsets in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
         owner, starts, ends = word_bounds(data, offsets, ~SPACE)
-        terms = span_hashes(LOWER[data], starts, ends) % np.uint64(TERMS)
-        cells = np.sort(owner.astype(np.uint64) * np.uint64(TERMS) + terms)
-        firsts = np.flatnonzero(np.diff(cells, prepend=np.uint64(2**63)))
-        counts = np.diff(np.append(firsts, len(cells)))
-        term, row = (cells[firsts] % np.uint64(TERMS)).astype(np.int64), cells[firsts] // np.uint64(TERMS)
-        bounds = np.searchsorted(row, np.arange(rows.num_rows + 1).astype(np.uint64))
-        out += [signature(term[a:b], counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        terms = span_hashes(LOWER[data], starts, ends)
+        bounds = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+        out += [signature(*np.unique(terms[a:b], return_counts=True)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return out
 
 
