@@ -22,8 +22,8 @@ from macropanel.llm.text_arrays import RollingHash, text_slices
 
 LENGTH, TRIGGER = 50, 20
 POST_BYTES = 2 << 20
-PARTS = ("keys", "forms", "owners", "ids")
-FOUND = "text_id bigint, gone binary, open binary"
+PARTS = ("keys", "forms", "owners", "ids", "names")
+FOUND = "name bigint, gone binary, open binary"
 
 
 def trigger_hashes(rolling: RollingHash, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +56,16 @@ def compare(keys: np.ndarray, forms: np.ndarray, texts: np.ndarray) -> tuple[np.
     return order, later, np.bincount(key, weights=new_form)[key] > 1 if len(k) else later
 
 
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _settle(
     entries: DataFrame, collect: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Entries], buckets: int, answer: str
 ) -> DataFrame:
-    """Compare entries of all texts: ``text_id`` with the values that are ``gone`` or still ``open``, as packed arrays.
+    """Compare entries of all texts: ``name`` with the values that are ``gone`` or still ``open``, as packed arrays.
 
-    ``collect`` gives a slice's entries as keys, forms and text ids. An entry is gone when a smaller text has the
+    ``collect`` gives a slice's entries as keys, forms, text ids and names. Ids tell which text is
+    smaller and may be shared; a name belongs to one text, and is its id where no other text has that. An entry is gone when a smaller text has the
     same key and form, and open when its key has other forms as well; ``answer`` ("keys" or "forms") is what is told
     of it. With "sharing" the form is the text itself, and the lower halves of keys that several texts have are
     told. Entries travel packed, by ranges of the key's
@@ -74,27 +75,32 @@ def _settle(
 
     brief = answer == "sharing"
 
-    def packed(bucket: int, keys: np.ndarray, forms: np.ndarray, texts: np.ndarray) -> dict:
-        ids, owners = np.unique(texts, return_inverse=True)
+    def packed(bucket: int, keys: np.ndarray, forms: np.ndarray, texts: np.ndarray, names: np.ndarray) -> dict:
+        named, at, owners = np.unique(names, return_index=True, return_inverse=True)
+        ids = texts[at]
         if brief:  # the bucket and half a hash are enough to look for sharing: a chance match only costs a comparison
             keys = keys.astype(np.uint32)
         forms = b"" if answer != "forms" else forms.tobytes()
-        return {"bucket": bucket, "keys": keys.tobytes(), "forms": forms, "owners": owners.astype(np.uint16).tobytes(), "ids": ids.tobytes()}
+        return {
+            "bucket": bucket, "keys": keys.tobytes(), "forms": forms, "owners": owners.astype(np.uint16).tobytes(),
+            "ids": ids.tobytes(), "names": b"" if np.array_equal(ids, named) else named.tobytes(),
+        }
 
     def unpacked(row: dict) -> Entries:
         keys = np.frombuffer(row["keys"], dtype=np.uint32 if brief else np.uint64).astype(np.uint64)
-        texts = np.frombuffer(row["ids"], dtype=np.int64)[np.frombuffer(row["owners"], dtype=np.uint16)]
+        owners = np.frombuffer(row["owners"], dtype=np.uint16)
+        texts, names = (np.frombuffer(row[c] or row["ids"], dtype=np.int64)[owners] for c in ("ids", "names"))
         if answer == "forms":
-            return keys, np.frombuffer(row["forms"], dtype=np.uint64), texts
-        return keys, texts.view(np.uint64) if brief else np.zeros(len(keys), np.uint64), texts
+            return keys, np.frombuffer(row["forms"], dtype=np.uint64), texts, names
+        return keys, texts.view(np.uint64) if brief else np.zeros(len(keys), np.uint64), texts, names
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, limit=POST_BYTES):
-            keys, forms, texts = collect(rows, data, offsets)
+            keys, forms, texts, names = collect(rows, data, offsets)
             order, later, several = compare(keys, forms, texts)
-            keys, forms, texts = (a[order] for a in (keys, forms, texts))
-            distinct = np.flatnonzero(np.diff(texts, prepend=-1) | np.diff(forms.view(np.int64), prepend=0) | np.diff(keys.view(np.int64), prepend=0))
-            keys, forms, texts, later, several = (a[distinct] for a in (keys, forms, texts, later, several))
+            keys, forms, texts, names = (a[order] for a in (keys, forms, texts, names))
+            distinct = np.flatnonzero(np.diff(texts, prepend=-1) | np.diff(names, prepend=-1) | np.diff(forms.view(np.int64), prepend=0) | np.diff(keys.view(np.int64), prepend=0))
+            keys, forms, texts, names, later, several = (a[distinct] for a in (keys, forms, texts, names, later, several))
             if brief:
                 later, sent = several, np.flatnonzero(np.diff(keys.view(np.int64), prepend=~keys[:1].view(np.int64)))
             else:
@@ -102,29 +108,29 @@ def _settle(
             where = (keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(where, np.arange(buckets + 1).astype(np.uint64))
             out = [
-                packed(b, keys[part], forms[part], texts[part])
+                packed(b, keys[part], forms[part], texts[part], names[part])
                 for b, part in enumerate(np.split(sent, cuts[1:-1])) if len(part)
             ]
             known = np.flatnonzero(later)
             if len(known):
                 spread = int(keys[known[0]] % np.uint64(buckets))
-                out.append(packed(-1 - spread, keys[known], forms[known], texts[known]))
+                out.append(packed(-1 - spread, keys[known], forms[known], texts[known], names[known]))
             yield pa.RecordBatch.from_pylist(out, pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in PARTS)]))
 
     def settle(group: pa.Table) -> pa.Table:
-        keys, forms, texts = (np.concatenate(a) for a in zip(*map(unpacked, group.to_pylist()), strict=True))
+        keys, forms, texts, names = (np.concatenate(a) for a in zip(*map(unpacked, group.to_pylist()), strict=True))
         order, later, several = compare(keys, forms, texts)
         if group.column("bucket")[0].as_py() < 0:
             later, several = np.ones(len(order), bool), np.zeros(len(order), bool)
-        value, texts = (forms if answer == "forms" else keys)[order], texts[order]
+        value, names = (forms if answer == "forms" else keys)[order], names[order]
         told = np.flatnonzero(later | several)
-        told = told[np.argsort(texts[told], kind="stable")]
-        firsts = np.flatnonzero(np.diff(texts[told], prepend=texts[told][:1] - 1))
-        out = {"text_id": texts[told[firsts]], "gone": [], "open": []}
+        told = told[np.argsort(names[told], kind="stable")]
+        firsts = np.flatnonzero(np.diff(names[told], prepend=names[told][:1] - 1))
+        out = {"name": names[told[firsts]], "gone": [], "open": []}
         for part in np.split(told, firsts[1:]) if len(told) else ():
             out["gone"].append(value[part[later[part]]].tobytes())
             out["open"].append(value[part[~later[part]]].tobytes())
-        return pa.table({"text_id": pa.array(out["text_id"], pa.int64()), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.binary())})
+        return pa.table({"name": pa.array(out["name"], pa.int64()), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.binary())})
 
     return entries.mapInArrow(post, "bucket int, " + ", ".join(f"{n} binary" for n in PARTS)).groupBy("bucket").applyInArrow(settle, FOUND)
 
@@ -140,7 +146,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _by_text(found: DataFrame, *columns: str) -> DataFrame:
-    return found.groupBy("text_id").agg(*(F.collect_list(c).alias(c) for c in columns))
+    return found.groupBy("name").agg(*(F.collect_list(c).alias(c) for c in columns))
 
 
 def _strings(row: np.ndarray, offsets: np.ndarray, known: Callable[[int], np.ndarray], values: np.ndarray) -> np.ndarray:
@@ -184,24 +190,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
         F.xxhash64("text").alias("brief"),
     ))
     firsts = facts.groupBy("sha").agg(F.min("rank").alias("text_id"), F.first("brief").alias("brief"))
+    crowded = firsts.groupBy("text_id").agg(F.count("*").alias("texts")).where("texts > 1")
+    name = F.when(F.col("texts").isNull(), F.col("text_id")).otherwise(F.col("brief")).alias("name")
+    firsts = firsts.join(crowded, "text_id", "left").select("sha", "text_id", "brief", name)
 
-    def text_ids(batch: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
-        return batch.column("text_id").to_numpy(zero_copy_only=False)[owner]
+    def owners(batch: pa.RecordBatch, row: np.ndarray) -> Iterator[np.ndarray]:
+        return (batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("text_id", "name"))
 
     def all_triggers(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
         places, triggers = trigger_hashes(RollingHash(data), offsets)
         first, _ = phrases(places, triggers)
-        owner = text_ids(batch, np.searchsorted(offsets, places[first], side="right") - 1)
-        return triggers[first], owner.view(np.uint64), owner
+        row = np.searchsorted(offsets, places[first], side="right") - 1
+        name = batch.column("name").to_numpy(zero_copy_only=False)[row]
+        return triggers[first], name.view(np.uint64), name, name
 
     def open_forms(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
         *_, row, triggers, forms = _open_phrases(batch, data, offsets, "shared", by_phrase=False)
-        return triggers, forms, text_ids(batch, row)
+        return triggers, forms, *owners(batch, row)
 
     def open_strings(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
         rolling, places, first, last, row, *_ = _open_phrases(batch, data, offsets, "open", by_phrase=True)
         at = places[_each(first, last)]
-        return rolling.spans(at, at + LENGTH), np.zeros(len(at), np.uint64), text_ids(batch, np.repeat(row, last - first + 1))
+        return rolling.spans(at, at + LENGTH), np.zeros(len(at), np.uint64), *owners(batch, np.repeat(row, last - first + 1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, limit=POST_BYTES):
@@ -225,27 +235,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
                 out.append((int(mine.sum()), runs, hashlib.sha256(data[a:b][~mine].tobytes()).hexdigest()))
             removed, spans, digests = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_id"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)],
-                ["text_id", "n_removed", "n_spans", "kept"],
+                [batch.column("name"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)],
+                ["name", "n_removed", "n_spans", "kept"],
             )
 
-    brief = rows.select(F.xxhash64("text").alias("text_id"), "text")
+    brief = rows.select(F.xxhash64("text").alias("name"), "text")
     shared = _by_text(_settle(brief, all_triggers, buckets, "sharing"), "open", "gone").select(
-        F.col("text_id").alias("brief"), F.concat("open", "gone").alias("shared")
+        F.col("name").alias("brief"), F.concat("open", "gone").alias("shared")
     )
-    wanted = firsts.join(shared, "brief").select("text_id", "shared")
-    texts = stored(rows.join(wanted, F.col("rank") == F.col("text_id")).select("text_id", "text", "shared"))
+    wanted = firsts.join(shared, "brief").select("text_id", "name", "brief", "shared")
+    same = (F.col("rank") == F.col("text_id")) & (F.xxhash64("text") == F.col("brief"))
+    texts = stored(rows.join(wanted, same).select("text_id", "name", "text", "shared"))
     forms = stored(_by_text(_settle(texts, open_forms, buckets, "forms"), "gone", "open"))
     # only texts with something left to compare, and later only those with something to remove, are read again
-    undecided = forms.select("text_id", "open").where(F.exists("open", lambda b: F.length(b) > 0))
-    strings = _by_text(_settle(texts.select("text_id", "text").join(undecided, "text_id"), open_strings, buckets, "keys"), "gone")
-    gone = forms.select("text_id", "gone").union(strings).groupBy("text_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    undecided = forms.select("name", "open").where(F.exists("open", lambda b: F.length(b) > 0))
+    strings = _by_text(_settle(texts.select("text_id", "name", "text").join(undecided, "name"), open_strings, buckets, "keys"), "gone")
+    gone = forms.select("name", "gone").union(strings).groupBy("name").agg(F.flatten(F.collect_list("gone")).alias("gone"))
     gone = gone.where(F.exists("gone", lambda b: F.length(b) > 0))
-    results = texts.select("text_id", "text").join(gone, "text_id").mapInArrow(
-        cut, "text_id bigint, n_removed bigint, n_spans bigint, kept string"
-    )
+    results = texts.select("name", "text").join(gone, "name").mapInArrow(
+        cut, "name bigint, n_removed bigint, n_spans bigint, kept string"
+    ).dropDuplicates(["name"])  # repeated rows have one result
 
-    known = facts.join(firsts.select("sha", "text_id"), "sha").join(results, "text_id", "left")
+    known = facts.join(firsts.select("sha", "text_id", "name"), "sha").join(results, "name", "left")
     copy, long = F.col("rank") > F.col("text_id"), F.col("n_bytes") >= LENGTH
     nothing = F.sha2(F.lit("").cast("binary"), 256)
 
