@@ -26,6 +26,7 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: dic
     ledger has one row per blob and rule version (``key, rule``) that was scanned; pairs it holds are skipped, so
     a changed rule rescans everything with that rule alone. Append both results to their tables and a later scan
     goes on from there. Findings are ``key, rule, kind, start, end`` in code points. Null texts count as empty.
+    The least length of an assigned value belongs to ``ASSIGNMENT``; any other pattern states its own limits.
     """
     rules = RULES if rules is None else rules
     names = {rule: rule_name(rule, pattern) for rule, pattern in rules.items()}
@@ -40,5 +41,5 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: dic
     found = pattern_spans(blobs, {names[rule]: pattern for rule, pattern in rules.items()}, None if ledger is None else F.col("wanted"))
     found = found.withColumnRenamed("kind", "rule").withColumn("kind", F.substring_index("rule", "@", 1))
     value = F.regexp_extract("value", ASSIGNMENT, 1)
-    found = found.where((F.col("kind") != "assign") | (F.length(value) >= MINIMUM_VALUE))
+    found = found.where((F.col("rule") != rule_name("assign", ASSIGNMENT)) | (F.length(value) >= MINIMUM_VALUE))
     return found.select("key", "rule", "kind", "start", "end"), blobs.select("key", F.explode("wanted").alias("rule"))
