@@ -6,15 +6,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from macropanel.llm.collocations import collocations
 from macropanel.llm.decontamination import benchmark_leaks
 from macropanel.llm.near_duplicates import near_duplicate_components
 from macropanel.llm.personal_data import KINDS, personal_data_spans
 from macropanel.llm.quality import Neighbourhood, fit_quality, quality_score
 from macropanel.llm.repeats import remove_repeats
+from macropanel.llm.scratch import scratch_path
 from macropanel.llm.secrets import RULES, scan_unseen
 from macropanel.llm.segmentation import Pieces, load_pieces, with_encodings
 from macropanel.llm.sharding import stratified_shards
 from macropanel.llm.spans import digest_columns, spans_by_text, text_key
+from macropanel.llm.token_files import read_token_files, token_summary, write_token_files
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
 from macropanel.llm.weighted_fingerprints import edit_sensitivity
 from macropanel.session import ship_package
@@ -115,3 +118,15 @@ def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes and more that earlier documents have."""
     return remove_repeats(corpus_table(spark, folder))
+
+def token_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as one sequence of token ids in compressed files, read back: each document's place and checksum."""
+    path = scratch_path(spark)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        write_token_files(corpus_table(spark, folder), file.read(), path)
+    return token_summary(read_token_files(spark, path))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(corpus_table(spark, folder))

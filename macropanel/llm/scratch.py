@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.session import ensure_checkpoint_dir
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """The name of a new folder under the checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/table-{uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the checkpoint folder and return it read back."""
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/table-{uuid4().hex}"
+    path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ import pyarrow as pa
 SLICE_BYTES, SLICE_ROWS = 1 << 19, 1024  # small enough for the processor's cache
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+LONG_SPAN = 64
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -100,8 +103,25 @@ class RollingHash:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of each span of ``data``."""
-    return RollingHash(data).spans(starts, ends)
+    """A 64-bit hash of each span of ``data``, eight bytes at a time; long spans go through BLAKE2b."""
+    scale = data.itemsize
+    data, starts, sizes = data.view(np.uint8), starts * scale, (ends - starts) * scale
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    out = mixed(sizes.astype(np.uint64) + np.uint64(MULTIPLIER))
+    rest = np.flatnonzero((sizes > 0) & (sizes <= LONG_SPAN))
+    done = 0
+    while len(rest):
+        left = np.minimum(sizes[rest] - done, 8)
+        part = eight[starts[rest] + done] & FIRST_BYTES[left]
+        out[rest] = mixed(out[rest] * np.uint64(MULTIPLIER) ^ part)
+        done += 8
+        rest = rest[sizes[rest] > done]
+    long = np.flatnonzero(sizes > LONG_SPAN)
+    if len(long):
+        digests = (blake2b(data[a : a + n], digest_size=8).digest() for a, n in zip(starts[long].tolist(), sizes[long].tolist(), strict=True))
+        out[long] = np.frombuffer(b"".join(digests), "<u8")
+    return out
 
 
 def unit_floats(values: np.ndarray) -> np.ndarray:
