@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,12 @@ MARK = b"toks"
 TEXT_BYTES = 4 << 20
 END_ID = 0
 RECORDS_PER_FILE = 16
-LONG_PIECE, CACHED_PIECES = 64, 400_000
+LONG_PIECE, CACHED_PIECES = 64, 1_000_000
+VISIBLE = np.arange(256) - 33 < 94
+VISIBLE[:33] = False
+# Byte-level vocabularies write visible Latin-1 characters as they are, and other bytes as characters from 256 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(HIDDEN)}
 
 # A space starts a new piece when no white space follows; bytes that may begin other white space count as such.
 STARTS_WORD = np.arange(256) > 32
@@ -35,7 +41,8 @@ STARTS_WORD[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 class TextEncoder:
     """Encodes texts with a byte-level tokenizer, piece by piece, and remembers the ids of pieces it met.
 
-    The tokenizer never joins bytes across a single space before a word, so texts may be cut there.
+    The tokenizer never joins what stands before and after the space that begins a word, a letter and an ASCII character
+    other than a letter after it, or visible characters and a line end between them, so texts may be cut there.
     """
 
     def __init__(self, definition: str):
@@ -51,11 +58,21 @@ class TextEncoder:
         new = [i for i, ids in enumerate(found) if ids is None]
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known = {}
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
+        model, others = self.tokenizer.model, []
+        for i in new:
+            piece = pieces[i]
+            if piece[piece[0] == " " :].isalpha():  # one word needs no splitting
+                signs = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+                found[i] = ids = array("I", [t.id for t in model.tokenize(signs)]).tobytes()
+                if len(piece) <= LONG_PIECE:
+                    self.known[piece] = ids
+            else:
+                others.append(i)
+        for at in range(0, len(others), 4096):
+            part = others[at : at + 4096]
             encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False)
             for i, one in zip(part, encoded, strict=True):
-                found[i] = ids = np.array(one.ids, dtype=np.uint32).tobytes()
+                found[i] = ids = array("I", one.ids).tobytes()
                 if len(pieces[i]) <= LONG_PIECE:
                     self.known[pieces[i]] = ids
         return found
@@ -65,6 +82,14 @@ class TextEncoder:
         cut = np.zeros(len(data) + 1, dtype=bool)
         spaces = np.flatnonzero(data[:-1] == 32)
         cut[spaces[STARTS_WORD[data[spaces + 1]]]] = True
+        letter = (data | 32) - np.uint8(97) < 26
+        ended = letter.copy()  # also letters like é, but not the signs × and ÷ among them
+        accents = np.flatnonzero(data[:-1] == 0xC3) + 1
+        ended[accents] = (data[accents] != 0x97) & (data[accents] != 0xB7)
+        cut[1:-1] |= ended[:-1] & ~letter[1:] & (data[1:] < 128)
+        lines = np.flatnonzero(data[1:-1] == 10) + 1
+        lines = lines[VISIBLE[data[lines - 1]] & VISIBLE[data[lines + 1]]]
+        cut[lines] = cut[lines + 1] = True
         cut[offsets] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
