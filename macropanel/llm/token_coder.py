@@ -22,6 +22,8 @@ PAIR_BITS = 18
 TRUST = 8
 NEXT_TRUST = np.array([t >> 1 for t in range(TRUST)] + [min(t + 1, TRUST - 1) for t in range(TRUST)])  # after a miss, after a hit
 REFRESH = 16
+GUIDE_BITS = 11
+GUIDE_STEPS = [1 << i for i in range(GUIDE_BITS - 4, -1, -1)]
 BLOCK_HEADER = struct.Struct("<4sIIII")  # mark, ids, vocabulary, payload bytes, CRC-32 of the ids
 MARK = b"ids1"
 
@@ -46,6 +48,7 @@ class Predictor:
         total = np.concatenate([[0], np.cumsum(self.seen)])
         self.order0 = (total * (spread / total[-1])).astype(np.int64) + np.arange(self.vocabulary + 1) * FLOOR
         self.order0[-1] = TOTAL
+        self.guide = np.searchsorted(self.order0, np.arange(1 << (TOTAL_BITS - GUIDE_BITS)) << GUIDE_BITS, side="right") - 1
         weight = self.outcomes * (TOTAL - TOTAL // FLOOR) // self.outcomes.sum(axis=1, keepdims=True)
         self.weight1, self.weight2 = weight[:, 1].copy(), weight[:, 2].copy()
 
@@ -79,7 +82,11 @@ class Predictor:
             begin = (self.order0.take(guess, mode="clip") * self.share0) >> TOTAL_BITS
             rest = np.minimum(rest, np.maximum(rest - extra, begin))  # places past a guess lose what it adds
         target = (((rest + 1) << TOTAL_BITS) - 1) / self.share0  # whole parts are exact below 2^53
-        return np.searchsorted(self.order0, target.astype(np.int64), side="right") - 1
+        target = target.astype(np.int64)
+        found = self.guide.take(target >> GUIDE_BITS, mode="clip")
+        for step in GUIDE_STEPS:  # at most so many ids begin in one stretch of the guide
+            found += step * (self.order0.take(found + step, mode="clip") <= target)
+        return found
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that came in the first lanes, of which ``interval`` was asked last."""
