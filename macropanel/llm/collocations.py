@@ -4,8 +4,9 @@ From every word on, the longest phrase within its piece of text (four words, few
 of the graph, weighted by how often it comes. Edges that follow each other travel as one path. The count of a shorter
 phrase is the weight that flows through its node: that of all edges which begin with it, those at piece ends included.
 
-A first pass counts words and neighbouring words in a sketch of fixed size that never counts too few. Where it shows
-that a pair is too rare to be part of any frequent phrase, the piece is cut. This saves work and changes no count.
+A first pass counts all phrases in a sketch of fixed size that never counts too few. An edge ends, as at the end of a
+piece, before the word that makes it too rare for a frequent phrase. This saves work and changes no count; the larger
+the corpus, the more rare phrases share a cell with others and stay.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from macropanel.llm.scratch import stored
 from macropanel.llm.text_arrays import LOWER, MULTIPLIER, mixed, span_hashes, text_slices, word_bounds
 
 CELL_BITS, BLOCK_BITS = 24, 16
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 4 << 20
+STEP = 60_000
 LONGEST = 4
 
 PIECE_END = np.zeros(256, dtype=bool)
@@ -40,12 +43,17 @@ class Words:
         self.languages, self.language = languages.dictionary, languages.indices.to_numpy()[self.row]
         self.goes_on = np.zeros(len(self.row), dtype=bool)
         self.goes_on[:-1] = (self.row[1:] == self.row[:-1]) & (piece[self.starts[1:]] == piece[self.starts[:-1]]) if len(piece) else False
-        hashes = span_hashes(self.data, self.starts, self.ends)
+        words = span_hashes(self.data, self.starts, self.ends)
         names = np.array([hash_text(x) for x in self.languages.to_pylist()], dtype=np.uint64)
-        own = mixed(hashes ^ names[self.language]) if len(names) else hashes
-        self.word_cells = (own >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-        self.pair_cells = self.word_cells.copy()  # that of the pair a word begins
-        self.pair_cells[:-1] = mixed(own[:-1] * np.uint64(MULTIPLIER) + hashes[1:]) >> np.uint64(64 - CELL_BITS)
+        self.hashes = [words ^ names[self.language]]  # of the phrases of 1, 2, .. words from each word on
+        self.fits = [np.ones(len(words), dtype=bool)]
+        for size in range(1, LONGEST):
+            self.fits.append(np.append(self.fits[-1][1:], False) & self.goes_on)
+            self.hashes.append(mixed(self.hashes[-1] * np.uint64(MULTIPLIER) + np.append(words[size:], np.zeros(min(size, len(words)), np.uint64))))
+
+    def cells(self, size: int) -> np.ndarray:
+        """Sketch cells of the phrases of ``size`` words."""
+        return (mixed(self.hashes[size - 1]) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
 def hash_text(text: str) -> int:
@@ -54,26 +62,34 @@ def hash_text(text: str) -> int:
 
 
 def _sketch(docs: DataFrame, least: int) -> np.ndarray:
-    """For every cell, whether a word or pair in it may come ``least`` times."""
+    """For every cell, whether a phrase in it may come ``least`` times."""
+    least = min(least, 255)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, dtype=np.uint32)
+        cells = np.zeros(1 << CELL_BITS, dtype=np.uint16)
         for rows, data, offsets in text_slices(batches):
             words = Words(rows, data, offsets)
-            np.add.at(cells, words.word_cells, np.uint32(1))
-            np.add.at(cells, words.pair_cells[words.goes_on], np.uint32(1))
+            for size in range(1, LONGEST + 1):
+                used = words.cells(size)[words.fits[size - 1]]
+                for at in range(0, len(used), STEP):  # so that no count can pass 16 bits
+                    part = used[at : at + STEP]
+                    np.add.at(cells, part, np.uint16(1))
+                    cells[part] = np.minimum(cells[part], least)
         for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
             used = np.flatnonzero(part)
             if len(used):
-                counts = np.minimum(part[used], least).astype("<u2")
-                yield pa.RecordBatch.from_pylist([{"block": block, "cells": used.astype("<u2").tobytes(), "counts": counts.tobytes()}], layout)
+                sparse = len(used) * 3 < len(part)
+                names = used.astype("<u2").tobytes() if sparse else b""
+                counts = (part[used] if sparse else part).astype(np.uint8).tobytes()
+                yield pa.RecordBatch.from_pylist([{"block": block, "cells": names, "counts": counts}], layout)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 counts = total.setdefault(row["block"], np.zeros(1 << BLOCK_BITS, dtype=np.int64))
-                counts[np.frombuffer(row["cells"], "<u2")] += np.frombuffer(row["counts"], "<u2")
+                places = np.frombuffer(row["cells"], "<u2") if row["cells"] else slice(None)
+                counts[places] += np.frombuffer(row["counts"], np.uint8)
         for block, counts in total.items():
             yield pa.RecordBatch.from_pylist([{"block": block, "cells": b"", "counts": np.packbits(counts >= least).tobytes()}], layout)
 
@@ -87,44 +103,56 @@ def _sketch(docs: DataFrame, least: int) -> np.ndarray:
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Spans of ``data`` that follow each other without overlap, as strings."""
-    change = np.zeros(len(data) + 1, dtype=np.int8)
-    change[starts] += 1
-    np.subtract.at(change, ends, 1)
-    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    kept = data[np.cumsum(change[:-1], dtype=np.int8) > 0]
-    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
+    """Spans of ``data`` as strings; the blanks between words become one space."""
+    sizes = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    taken = data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)]
+    strings = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(taken)])
+    return pc.replace_substring_regex(strings, r"[ \t]+", " ")
+
+
+def _paths_of(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last words of the paths and their numbers of edges, which begin at a path's first words.
+
+    An edge is the longest phrase from a word on that may be frequent. The next one belongs to the same path when
+    both have ``LONGEST`` words or both end at the same word.
+    """
+    size = np.zeros(len(words.row), dtype=np.int64)
+    for n in range(1, LONGEST + 1):
+        size += (size == n - 1) & words.fits[n - 1] & known[words.cells(n)]
+    end = np.arange(len(size)) + size
+    edge = size > 1
+    along = edge[:-1] & edge[1:] & ((end[1:] == end[:-1]) | ((size[:-1] == LONGEST) & (size[1:] == LONGEST)))
+    first = np.flatnonzero(edge & ~np.append(False, along))
+    last = np.flatnonzero(edge & ~np.append(along, False))
+    return first, end[last] - 1, last - first + 1
 
 
 def _paths(docs: DataFrame, often: np.ndarray) -> DataFrame:
-    """``lang, words, phrase, times``: the number of all words (0, without a phrase), frequent words (1), paths (2)."""
+    """``lang, edges, phrase, times``: paths, frequent words (with 0 edges), and the number of all words (-1)."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(often))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).view(bool)
         for rows, data, offsets in text_slices(batches, limit=TEXT_BYTES):
             words = Words(rows, data, offsets)
-            if not len(words.row):
-                continue
-            joined = np.concatenate([[False], words.goes_on & known[words.pair_cells]])  # to the word before
-            first = np.flatnonzero(~joined[:-1] & joined[1:])
-            last = np.flatnonzero(joined[:-1] & ~joined[1:])
-            single = np.flatnonzero(known[words.word_cells])
-            # between the words of a path stand only blanks; one space takes their place
-            blanks = pa.compute.replace_substring_regex(_strings(words.data, words.starts[first], words.ends[last]), r"[ \t]+", " ")
+            first, last, edges = _paths_of(words, known)
+            single = np.flatnonzero(known[words.cells(1)])
             totals = np.bincount(words.language, minlength=len(words.languages))
-            phrases = pa.chunked_array([pa.array([""] * len(totals), pa.large_string()), _strings(words.data, words.starts[single], words.ends[single]), blanks])
-            table = pa.table({
-                "lang": words.languages.take(pa.array(np.concatenate([np.arange(len(totals)), words.language[single], words.language[first]]))),
-                "words": np.repeat(np.arange(3, dtype=np.int32), [len(totals), len(single), len(first)]),
-                "phrase": phrases, "times": np.concatenate([totals, np.ones(len(single) + len(first), np.int64)]),
-            })
-            counted = table.group_by(["lang", "words", "phrase"]).aggregate([("times", "sum")])
-            yield from counted.select(["lang", "words", "phrase", "times_sum"]).rename_columns(["lang", "words", "phrase", "times"]).cast(layout).to_batches()
+            yield counted(words.languages, np.arange(len(totals)), np.full(len(totals), -1), pa.array([""] * len(totals), pa.large_string()), totals)
+            edges = np.concatenate([edges, np.zeros(len(single), np.int64)])
+            spans = np.concatenate([first, single]), np.concatenate([last, single])
+            names = span_hashes(words.data, words.starts[spans[0]], words.ends[spans[1]]) + mixed((edges * len(words.languages) + words.language[spans[0]]).astype(np.uint64))
+            _, at, times = np.unique(names, return_index=True, return_counts=True)
+            a, b = spans[0][at], spans[1][at]
+            yield counted(words.languages, words.language[a], edges[at], _strings(words.data, words.starts[a], words.ends[b]), times)
+
+    def counted(languages: pa.Array, language: np.ndarray, edges: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        columns = [languages.take(pa.array(language)).cast(pa.string()), pa.array(edges, pa.int32()), phrases.cast(pa.string()), pa.array(times, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "edges", "phrase", "times"])
 
-    layout = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("times", pa.int64())])
-    found = docs.mapInArrow(emit, "lang string, words int, phrase string, times bigint")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
+    found = docs.mapInArrow(emit, "lang string, edges int, phrase string, times bigint")
+    return found.groupBy("lang", "edges", "phrase").agg(F.sum("times").alias("times"))
 
 
 def _part(words: Column, start: int | Column, size: int | Column) -> Column:
@@ -138,13 +166,13 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     paths = stored(_paths(texts, _sketch(texts, least)))
-    split = paths.where("words = 2").select("lang", F.split("phrase", " ").alias("path"), "times")
-    edge = F.transform(F.sequence(F.lit(1), F.size("path") - 1), lambda at: F.slice("path", at, LONGEST))
+    split = paths.where("edges > 0").select("lang", F.split("phrase", " ").alias("path"), "edges", "times")
+    edge = F.transform(F.sequence(F.lit(1), F.col("edges")), lambda at: F.slice("path", at, LONGEST))
     edges = split.select("lang", F.explode(edge).alias("edge"), "times").groupBy("lang", "edge").agg(F.sum("times").alias("times"))
     node = F.transform(F.sequence(F.lit(2), F.size("edge")), lambda size: F.struct(_part(F.col("edge"), 1, size).alias("phrase"), size.alias("words")))
     flow = edges.select("lang", "times", F.inline(node)).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
     columns = ["lang", "phrase", "words", "times"]
-    return flow.select(columns).union(paths.where("words < 2").select(columns)).where((F.col("times") >= least) | (F.col("words") == 0))
+    return flow.select(columns).union(paths.where("edges < 1").select("lang", "phrase", F.col("edges") + 1, "times")).where((F.col("times") >= least) | (F.col("words") == 0))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:
