@@ -171,20 +171,20 @@ def horizon_metrics(backtest: DataFrame, window_share: float = 0.1) -> DataFrame
     with the last row of ``h`` in horizon order, the earliest horizon in the window counted in part.
     Per horizon only sums and counts are needed; the start of each window is found with an as-of
     lookup on cumulative counts (a union and one window per series), so no rows are paired. Rows whose true
-    value is 0 have no percentage error and are left out.
+    value is 0 have no percentage error: they count for coverage, but not in the mean of errors.
     """
-    rows = backtest.filter(F.col("y") != 0).select(
+    rows = backtest.select(
         "series_id",
         F.datediff("ds", "cutoff").alias("h"),
         F.try_divide(F.abs(F.col("y") - F.col("yhat")), F.abs(F.col("y"))).alias("ape"),
         ((F.col("yhat_lower") <= F.col("y")) & (F.col("y") <= F.col("yhat_upper"))).cast("double").alias("cov"),
     )
-    per_h = rows.groupBy("series_id", "h").agg(F.count(F.lit(1)).alias("n"), F.sum("ape").alias("sum_a"), F.sum("cov").alias("sum_c"))
+    per_h = rows.groupBy("series_id", "h").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("ape"), F.lit(0.0)).alias("sum_a"), F.count("ape").alias("k"), F.sum("cov").alias("sum_c"))
     series = Window.partitionBy("series_id")
     upto = Window.partitionBy("series_id").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     per_h = per_h.select(
         "*",
-        F.sum("n").over(upto).alias("cum_n"), F.sum("sum_a").over(upto).alias("cum_a"), F.sum("sum_c").over(upto).alias("cum_c"),
+        F.sum("n").over(upto).alias("cum_n"), F.sum("sum_a").over(upto).alias("cum_a"), F.sum("sum_c").over(upto).alias("cum_c"), F.sum("k").over(upto).alias("cum_k"),
         F.greatest(F.lit(1), F.floor(F.sum("n").over(series) * F.lit(window_share))).cast("long").alias("w"),
     )
     # segment rows: where each horizon's rows start in the sorted order, what came before, and its means
@@ -192,26 +192,29 @@ def horizon_metrics(backtest: DataFrame, window_share: float = 0.1) -> DataFrame
         (F.col("cum_n") - F.col("n")).alias("c0"),
         (F.col("cum_a") - F.col("sum_a")).alias("a0"),
         (F.col("cum_c") - F.col("sum_c")).alias("b0"),
+        (F.col("cum_k") - F.col("k")).alias("k0"),
         (F.col("sum_a") / F.col("n")).alias("mean_a"),
+        (F.col("k") / F.col("n")).alias("mean_k"),
         (F.col("sum_c") / F.col("n")).alias("mean_c"),
     )
     segments = per_h.select(
         "series_id", (F.col("cum_n") - F.col("n")).alias("key"), F.lit(0).alias("side"), segment.alias("seg"),
         F.lit(None).cast("int").alias("h"), F.lit(None).cast("double").alias("cum_a"), F.lit(None).cast("double").alias("cum_c"),
-        F.lit(None).cast("long").alias("w"),
+        F.lit(None).cast("long").alias("cum_k"), F.lit(None).cast("long").alias("w"),
     )
     # query rows: each horizon with enough rows asks for the segment holding its window start
     queries = per_h.filter(F.col("cum_n") >= F.col("w")).select(
         "series_id", (F.col("cum_n") - F.col("w")).alias("key"), F.lit(1).alias("side"),
-        F.lit(None).cast(segments.schema["seg"].dataType).alias("seg"), "h", "cum_a", "cum_c", "w",
+        F.lit(None).cast(segments.schema["seg"].dataType).alias("seg"), "h", "cum_a", "cum_c", "cum_k", "w",
     )
     order = Window.partitionBy("series_id").orderBy("key", "side").rowsBetween(Window.unboundedPreceding, 0)
     found = segments.unionByName(queries).withColumn("_s", F.last("seg", ignorenulls=True).over(order)).filter(F.col("side") == 1)
     before_a = F.col("_s.a0") + (F.col("key") - F.col("_s.c0")) * F.col("_s.mean_a")
+    before_k = F.col("_s.k0") + (F.col("key") - F.col("_s.c0")) * F.col("_s.mean_k")
     before_c = F.col("_s.b0") + (F.col("key") - F.col("_s.c0")) * F.col("_s.mean_c")
     return found.select(
         "series_id", F.col("h").alias("horizon_days"),
-        ((F.col("cum_a") - before_a) / F.col("w")).alias("mape"), ((F.col("cum_c") - before_c) / F.col("w")).alias("coverage"),
+        F.try_divide(F.col("cum_a") - before_a, F.col("cum_k") - before_k).alias("mape"), ((F.col("cum_c") - before_c) / F.col("w")).alias("coverage"),
     )
 
 

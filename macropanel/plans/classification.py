@@ -43,6 +43,13 @@ def metrics(p: Panel) -> DataFrame:
     return p.keep("fold_metrics", lambda: C.fold_metrics(evaluation(p)))
 
 
+def cards(complete: DataFrame) -> DataFrame:
+    """Reliability cards of the series in ``complete``; nothing is fitted for others."""
+    folds = C.fold_rows(complete)
+    boosted = C.boosted_classifier(folds, C.fit_boosted_models(folds.filter(F.col("role") == "train")))
+    return C.reliability_card(C.fold_metrics(boosted.withColumn("model", F.lit("boosted_trees"))), complete)
+
+
 def shap(p: Panel) -> DataFrame:
     return p.keep("shapley", lambda: X.shapley_values(p.complete, final_models(p), S.feature_medians(p.complete)), reliable=True)
 

@@ -7,6 +7,7 @@ from macropanel.functions.text import visible_text
 from macropanel.operators import review as R
 from macropanel.plans import minutes, review, serving
 from macropanel.plans.panel import panel, read_store
+from macropanel.sources.model_store import ModelStore
 
 
 def test_models_of_two_folders_stay_apart(spark, data_root):
@@ -82,3 +83,53 @@ def test_stored_minutes_are_not_cleaned_again(spark, data_root, tmp_path):
     second = minutes.minutes_collection(spark, folder, out_dir=str(tmp_path / "b"), store_dir=store)
     assert spark.read.parquet(store).count() == before > 0
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_two_training_runs_at_once_leave_one_model_per_series(spark, tmp_path):
+    rows = lambda value, *series: spark.createDataFrame([(s, value) for s in series], "series_id bigint, weight double")
+    store = ModelStore(spark, str(tmp_path))
+    assert store.serving("classifier") is None
+    rows(0.0, 1, 2, 9).write.parquet(f"{tmp_path}/classifier/run_id=run-died")  # died before its commit
+    assert store.serving("classifier") is None
+    first = store.save({"classifier": rows(1.0, 1, 2)})
+    second = store.save({"classifier": rows(2.0, 2, 3), "metrics": rows(2.0, 3)})
+    served = sorted((r.series_id, r.weight, r.run_id) for r in store.serving("classifier").collect())
+    assert served == [(1, 1.0, first), (2, 1.0, first), (3, 2.0, second)]
+
+
+def test_new_series_are_trained_and_old_models_stay(spark, data_root, tmp_path):
+    folder, store = f"{data_root}/sf0.01", ModelStore(spark, str(tmp_path))
+    found = serving.model_catch_up(spark, folder, str(tmp_path)).collect()
+    assert found and all(r.n_serving == 1 and r.trained_in_run == (2 if r.is_new else 1) for r in found)
+    assert {r.is_new for r in found} == {True, False}
+    runs = spark.read.parquet(f"{tmp_path}/metrics").select("series_id", "run_id").distinct()
+    assert runs.count() == store.serving("metrics").count()  # no card was made twice
+    assert serving.train_models(spark, folder, str(tmp_path)).where("trained").count() == 0
+    cards = store.serving("metrics").select("series_id", F.round("mean_f1", 9), F.round("mean_accuracy", 9), "n_total_examples")
+    fresh = serving.card(panel(spark, folder)).select("series_id", F.round("mean_f1", 9), F.round("mean_accuracy", 9), "n_total_examples")
+    assert sorted(cards.collect()) == sorted(fresh.collect())
+
+
+def test_a_labeller_that_dies_leaves_all_finished_reviews(spark, data_root, tmp_path):
+    folder, log = f"{data_root}/sf0.01", str(tmp_path / "log")
+    due = sorted({(r.date, r.series_id) for r in review.pending_work(spark, folder).collect()})
+    last = due[-1]
+
+    def label(row):  # a made-up label, the same for every document
+        if (row["date"], row["series_id"]) == last:
+            raise SystemExit("labeller lost")
+        return {"stated_emphasis": "core", "agreement_verdict": "aligned", "summary": "made up"}
+
+    with pytest.raises(Exception, match="(?i)labeller lost|exit|crash|EOF"):
+        review.rationale_review(spark, folder, log_dir=log, label=label, at_once=1)
+    kept = {(r.meeting_date, r.series_id) for r in spark.read.parquet(log).collect()}
+    assert kept == set(due[:-1]) and spark.read.parquet(log).count() == len(due) - 1
+    asked = spark.sparkContext.accumulator(0)
+
+    def sound(row):
+        asked.add(1)
+        return {"stated_emphasis": "food", "agreement_verdict": "diverging", "summary": "made up"}
+
+    for expected in (1, 1):
+        review.rationale_review(spark, folder, log_dir=log, label=sound, at_once=3).collect()
+        assert asked.value == expected and spark.read.parquet(log).count() == len(due)
