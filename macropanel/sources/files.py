@@ -72,6 +72,19 @@ def table_replace(
     spark.catalog.createTable(name, path=folder, source="parquet")
 
 
+def key_ranges(keys: DataFrame, column: str, parts: int) -> list[str]:
+    """Up to ``parts`` conditions on ``column`` that together hold every row of ``keys`` once, with about equal numbers of rows.
+
+    Bounds are approximate quantiles, so a gap or a crowd among the keys doesn't leave one condition with most rows.
+    """
+    cuts = keys.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 1000)).first()[0] if parts > 1 else []
+    cuts = sorted(set(cuts or []))
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} > {a} AND {column} <= {b}" for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
+
+
 def table_scan(
     spark: SparkSession,
     name: str,
@@ -81,15 +94,24 @@ def table_scan(
     bounds: tuple[int, int] | None = None,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """Read a whole database table; JDBC reads split on ``partition_column`` when bounds are given."""
+    """Read a whole database table, over JDBC in ``num_partitions`` tasks split on an integer ``partition_column``.
+
+    Without ``partition_column`` the table's first integer column is taken, and without ``bounds`` its values are read
+    first to find ranges with about equal numbers of rows. A table without an integer column is read in one task.
+    """
     if not jdbc_url:
         return spark.table(name)
+    properties = properties or {}
     if partition_column and bounds:
         return spark.read.jdbc(
             jdbc_url, name, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1],
-            numPartitions=num_partitions, properties=properties or {},
+            numPartitions=num_partitions, properties=properties,
         )
-    return spark.read.jdbc(jdbc_url, name, properties=properties or {})
+    whole = spark.read.jdbc(jdbc_url, name, properties=properties)
+    column = partition_column or next((f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)), None)
+    if column is None:
+        return whole
+    return spark.read.jdbc(jdbc_url, name, predicates=key_ranges(whole.select(column), column, num_partitions), properties=properties)
 
 
 LINK = T.StructType([T.StructField("text", T.StringType()), T.StructField("href", T.StringType())])
@@ -107,7 +129,7 @@ def links_to_catalog_json(links: DataFrame, keys: tuple[str, ...] = ("series_id"
     )
 
 
-def _store_uri(folder: str) -> str:
+def store_uri(folder: str) -> str:
     """``folder`` as Arrow's file systems take it; Spark also writes local paths as ``file:/path``."""
     return re.sub("^file:/+", "file:///", folder) if ":/" in folder else os.path.abspath(folder)
 
@@ -118,7 +140,7 @@ def write_text_corpus(docs: DataFrame, folder: str) -> None:
     Tasks write through Arrow's file systems, so ``folder`` can be a local path or a URI of a shared store. A text
     gets its name only when it is complete, so a lost task leaves no partial document.
     """
-    root = _store_uri(folder)
+    root = store_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(root)
@@ -142,7 +164,7 @@ def read_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's own readers leave out empty files, so tasks read through Arrow's file systems, each some series' folders.
     """
-    root = _store_uri(folder)
+    root = store_uri(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(root)

@@ -1,9 +1,12 @@
 """Stores that outlive a run: kept apart by dataset, read only when sound, and continued after a failure."""
 
+from html import unescape
+from html.entities import html5
+
 import pytest
 from pyspark.sql import functions as F
 
-from macropanel.functions.text import visible_text
+from macropanel.functions.text import decode_entities, visible_text
 from macropanel.operators import review as R
 from macropanel.plans import minutes, review, serving
 from macropanel.plans.panel import panel, read_store
@@ -76,6 +79,16 @@ def test_breaks_and_entities(spark):
     assert text == "a\nb ’’’ &lt; é"
 
 
+def test_entities_equal_the_standard_library(spark):
+    names = [f"&{name}{more}" for name in html5 for more in ("", "x")]
+    codes = [*range(170), 0xD7FF, 0xD800, 0xE000, 0xFDD0, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000, 10**25]
+    texts = names + [f"&#{n};" for n in codes] + [f"&#x{n:x} " for n in codes]
+    texts += ["&#;", "& a &b;", "&&amp;&", "", None, "&notit; &ampamp;", "&" + "a" * 40 + ";", "\n&lt;\t&gt"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_entities(F.col("t")).alias("u"))
+    assert [r for r in rows.collect() if r.u != (r.t and unescape(r.t))] == []
+    assert "Python" not in rows._jdf.queryExecution().toString()
+
+
 def test_stored_minutes_are_not_cleaned_again(spark, data_root, tmp_path):
     folder, store = f"{data_root}/sf0.01", str(tmp_path / "corpus")
     first = minutes.minutes_collection(spark, folder, out_dir=str(tmp_path / "a"), store_dir=store)
