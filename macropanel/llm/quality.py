@@ -13,6 +13,7 @@ from macropanel.llm.samples import labelled_sample
 from macropanel.llm.text_arrays import SPACE, mixed, rows_of, span_hashes, text_slices, word_bounds
 
 TERMS = 2048
+NO_TEXT = 1.0  # score of a text without any byte pair: nothing speaks against it
 REPEATS = 32
 
 
@@ -68,7 +69,7 @@ def fit_neighbourhood(counts: np.ndarray, labels: np.ndarray, rank: int = 64, se
 
 
 def vote(counts: np.ndarray, model: Neighbourhood, neighbours: int = 15) -> np.ndarray:
-    """Label shares of the nearest labelled rows, weighted by similarity; rows without terms get the prior."""
+    """Label shares of the nearest labelled rows, weighted by similarity; rows without terms get ``NO_TEXT``."""
     if not len(model.labels):
         return np.full(len(counts), model.prior)
     vectors = _unit(_unit(counts * model.weights) @ model.projection)
@@ -77,7 +78,8 @@ def vote(counts: np.ndarray, model: Neighbourhood, neighbours: int = 15) -> np.n
     best = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
     near = np.take_along_axis(cosines, best, axis=1).clip(0) ** 8
     total = near.sum(axis=1)
-    return np.where(total > 0, (near * model.labels[best]).sum(axis=1) / np.maximum(total, 1e-30), model.prior)
+    found = np.where(total > 0, (near * model.labels[best]).sum(axis=1) / np.maximum(total, 1e-30), model.prior)
+    return np.where(counts[:, :TERMS].any(axis=1), found, NO_TEXT)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 1500) -> Neighbourhood:
@@ -98,7 +100,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_
 
 
 def quality_score(model: Neighbourhood) -> Callable[[Column], Column]:
-    """A column function from a text to its score between 0 and 1; a null or empty text gets the prior share."""
+    """A column function from a text to its score between 0 and 1; a null or empty text always gets ``NO_TEXT``.
+
+    Every text is scored alone and whole, in slices of bounded size, so repeated rows have equal scores.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
