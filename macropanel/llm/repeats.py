@@ -3,25 +3,28 @@
 A rolling hash over ``TRIGGER`` bytes parses the texts: the least hash within a string of ``LENGTH`` bytes is its
 trigger, so equal strings have equal triggers in whatever text they stand. Consecutive strings with one trigger
 form a phrase. Copied text has the same phrases again, so a dictionary of phrases with the first text of each
-settles nearly all of it, and only phrases that share a trigger but differ, at the borders of copies, are compared
-string by string. As only the first ``LENGTH`` bytes of a suffix matter, suffixes are brought together by the hash
-of those bytes rather than in alphabetical order.
+settles nearly all of it. Phrases that share a trigger but differ, at the borders of copies, go into dictionaries, of
+which suffix arrays are built: they bring the strings of all texts into the order of their bytes, so equal ones stand
+side by side and are compared as they are.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from macropanel.llm.scratch import stored
+from macropanel.llm.scratch import stored, stored_in_buckets
 from macropanel.llm.text_arrays import RollingHash, text_slices
 
 LENGTH, TRIGGER = 50, 20
 POST_BYTES = 2 << 20
+STRINGS_AT_ONCE = 1 << 20
 PARTS = ("keys", "forms", "owners", "ids", "names")
 FOUND = "name bigint, gone binary, open binary"
 
@@ -149,28 +152,164 @@ def _by_text(found: DataFrame, *columns: str) -> DataFrame:
     return found.groupBy("name").agg(*(F.collect_list(c).alias(c) for c in columns))
 
 
-def _strings(row: np.ndarray, offsets: np.ndarray, known: Callable[[int], np.ndarray], values: np.ndarray) -> np.ndarray:
+def _known(row: np.ndarray, offsets: np.ndarray, known: Callable[[int], np.ndarray], values: np.ndarray) -> np.ndarray:
     """Which of ``values``, owned by the texts ``row``, are known for their own text."""
     cuts = np.searchsorted(row, np.arange(len(offsets)))
     parts = [_among(values[a:b], known(i)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
     return np.concatenate([np.zeros(0, bool), *parts])
 
 
-def _open_phrases(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, column: str, by_phrase: bool):
-    """Places, triggers, phrase hashes and phrase bounds of a slice, limited to what ``column`` holds open."""
-    rolling = RollingHash(data)
-    places, triggers = trigger_hashes(rolling, offsets)
+@dataclass
+class Phrases:
+    """A slice's phrases: the places of their strings, the first and last of them, text, trigger and content hash."""
+
+    places: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    row: np.ndarray
+    triggers: np.ndarray
+    forms: np.ndarray
+
+    def some(self, keep: np.ndarray) -> Phrases:
+        return Phrases(self.places, *(getattr(self, f)[keep] for f in ("first", "last", "row", "triggers", "forms")))
+
+
+def _phrases(data: np.ndarray, offsets: np.ndarray, wanted: Callable[[int], np.ndarray] | None = None) -> Phrases:
+    """The phrases of a slice; with ``wanted``, only those whose trigger's lower half a text wants."""
+    places, triggers = trigger_hashes(RollingHash(data), offsets)
     first, last = phrases(places, triggers)
     row = np.searchsorted(offsets, places[first], side="right") - 1
-    forms = rolling.spans(places[first], places[last] + LENGTH)
-    lists = rows.column(column).to_pylist()
-    keep = _strings(row, offsets, lambda i: _values(lists[i] or []), forms if by_phrase else triggers[first] & np.uint64(2**32 - 1))
-    return rolling, places, first[keep], last[keep], row[keep], triggers[first[keep]], forms[keep]
+    found = Phrases(places, first, last, row, triggers[first], np.zeros(len(first), np.uint64))
+    if wanted is not None:
+        found = found.some(_known(row, offsets, wanted, found.triggers & np.uint64(2**32 - 1)))
+    whole = data.tobytes()
+    spans = zip(places[found.first].tolist(), (places[found.last] + LENGTH).tolist(), strict=True)
+    found.forms = np.frombuffer(b"".join(blake2b(whole[a:b], digest_size=8).digest() for a, b in spans), dtype="<u8").astype(np.uint64)
+    return found
+
+
+def suffix_groups(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of a dictionary: ``starts`` in the order of the ``LENGTH`` bytes there, and where new strings begin."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
+    columns = [eight[starts + at].astype(np.uint64) for at in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+    order = np.lexsort(columns[::-1])
+    fresh = np.zeros(len(starts), dtype=bool)
+    fresh[:1] = True
+    for column in columns:
+        ranked = column[order]
+        fresh[1:] |= ranked[1:] != ranked[:-1]
+    return order, np.flatnonzero(fresh)
+
+
+def earlier_strings(data: np.ndarray, sizes: np.ndarray, forms: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of phrases that also start in a smaller text: phrase, first and last string of each run of them.
+
+    The phrases lie end to end in ``data``. Equal ones, told by ``forms``, stand once in the dictionary, with the
+    smallest text that has them; the order of its suffixes brings equal strings together, byte by byte.
+    """
+    order = np.lexsort((texts, forms))
+    new = np.append(True, forms[order][1:] != forms[order][:-1])
+    heads = order[new]  # of each phrase the one in the smallest text
+    entry = np.empty(len(forms), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    counts = sizes[heads] - LENGTH + 1
+    begin = (np.cumsum(sizes) - sizes)[heads]
+    own = np.repeat(np.arange(len(heads)), counts)
+    firsts = np.cumsum(counts) - counts
+    starts = begin[own] + np.arange(len(own)) - firsts[own]
+    ranked, groups = suffix_groups(data, starts)
+    least = np.minimum.reduceat(texts[heads][own][ranked], groups)
+    smallest = np.empty(len(starts), np.int64)
+    smallest[ranked] = np.repeat(least, np.diff(np.append(groups, len(starts))))
+    phrase = np.repeat(np.arange(len(forms)), counts[entry])
+    at = np.arange(len(phrase)) - np.repeat(np.cumsum(counts[entry]) - counts[entry], counts[entry])
+    gone = smallest[firsts[entry][phrase] + at] < texts[phrase]
+    joined = gone[1:] & gone[:-1] & (phrase[1:] == phrase[:-1])
+    first, last = np.flatnonzero(gone & ~np.append(False, joined)), np.flatnonzero(gone & ~np.append(joined, False))
+    return phrase[first], at[first], at[last]
+
+
+def _compare_strings(entries: DataFrame, buckets: int) -> DataFrame:
+    """``name, runs`` of phrases that share a trigger with others: packed content hashes, first and last strings gone."""
+    parts = [("keys", "<u8"), ("forms", "<u8"), ("sizes", "<i8"), ("ids", "<i8"), ("names", "<i8"), ("data", "u1")]
 
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, limit=POST_BYTES):
+            lists = rows.column("open").to_pylist()
+            found = _phrases(data, offsets)
+            found = found.some(_known(found.row, offsets, lambda i: _values(lists[i] or []), found.forms))
+            ids, names = (rows.column(c).to_numpy(zero_copy_only=False)[found.row] for c in ("text_id", "name"))
+            _, once = np.unique(np.stack([found.forms.view(np.int64), names]), axis=1, return_index=True)
+            where = ((found.triggers[once] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            once = once[np.argsort(where, kind="stable")]
+            where.sort()
+            begin, end = found.places[found.first], found.places[found.last] + LENGTH
+            out = []
+            for part in np.split(once, np.flatnonzero(np.diff(where)) + 1) if len(once) else ():
+                texts = np.concatenate([data[a:b] for a, b in zip(begin[part], end[part], strict=True)])
+                values = found.triggers[part], found.forms[part], (end - begin)[part], ids[part], names[part], texts
+                out.append({n: v.astype(t).tobytes() for (n, t), v in zip(parts, values, strict=True)})
+            cuts = where[np.append(0, np.flatnonzero(np.diff(where)) + 1)].tolist() if len(where) else []
+            yield pa.RecordBatch.from_pylist(
+                [{"bucket": b, **row} for b, row in zip(cuts, out, strict=True)], pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n, _ in parts)])
+            )
 
-def _each(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    sizes = last - first + 1
-    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    def settle(group: pa.Table) -> pa.Table:
+        keys, forms, sizes, ids, names, data = (np.frombuffer(b"".join(group.column(n).to_pylist()), t) for n, t in parts)
+        order, ends = np.argsort(keys, kind="stable"), np.cumsum(sizes)
+        strings = np.cumsum(sizes[order] - LENGTH + 1)
+        whole_keys = np.append(np.flatnonzero(np.diff(keys[order])) + 1, len(order))  # equal strings have equal triggers
+        found, at = [], 0
+        while at < len(order):
+            limit = np.searchsorted(strings, (strings[at - 1] if at else 0) + STRINGS_AT_ONCE)
+            end = int(whole_keys[np.searchsorted(whole_keys, max(limit, at + 1)).clip(0, len(whole_keys) - 1)])
+            part = order[at:end]
+            text = np.concatenate([data[ends[i] - sizes[i] : ends[i]] for i in part])
+            phrase, first, last = earlier_strings(text, sizes[part], forms[part].astype(np.uint64), ids[part])
+            found.append(np.stack([names[part][phrase], forms[part][phrase].view(np.int64), first, last], axis=1))
+            at = end
+        runs = np.concatenate(found)
+        runs = runs[np.argsort(runs[:, 0], kind="stable")]
+        firsts = np.flatnonzero(np.diff(runs[:, 0], prepend=runs[:1, 0] - 1))
+        packed = [part[:, 1:].tobytes() for part in np.split(runs, firsts[1:])] if len(runs) else []
+        return pa.table({"name": pa.array(runs[firsts, 0], pa.int64()), "runs": pa.array(packed, pa.binary())})
+
+    schema = "bucket int, " + ", ".join(f"{n} binary" for n, _ in parts)
+    return entries.mapInArrow(post, schema).groupBy("bucket").applyInArrow(settle, "name bigint, runs binary")
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove what is gone from each text: ``gone`` has whole phrases, ``runs`` strings within phrases."""
+    for batch, data, offsets in text_slices(batches, limit=POST_BYTES):
+        found = _phrases(data, offsets)
+        known = [_values(x or []) for x in batch.column("gone").to_pylist()]
+        whole = _known(found.row, offsets, known.__getitem__, found.forms)
+        begin, end = [found.places[found.first[whole]]], [found.places[found.last[whole]] + LENGTH]
+        cuts = np.searchsorted(found.row, np.arange(len(offsets)))
+        for i, blobs in enumerate(batch.column("runs").to_pylist()):
+            runs = np.frombuffer(b"".join(blobs or []), np.int64).reshape(-1, 3)
+            forms = found.forms[cuts[i] : cuts[i + 1]].view(np.int64)
+            order = np.argsort(forms)
+            low, high = (np.searchsorted(forms[order], runs[:, 0], side=s) for s in ("left", "right"))
+            which = np.repeat(np.arange(len(runs)), high - low)  # a phrase may come several times
+            phrase = order[np.arange(len(which)) - (np.cumsum(high - low) - (high - low))[which] + low[which]]
+            start = found.places[found.first[cuts[i] + phrase]]
+            begin.append(start + runs[which, 1])
+            end.append(start + runs[which, 2] + LENGTH)
+        change = np.zeros(len(data) + 1, dtype=np.int64)
+        np.add.at(change, np.concatenate(begin), 1)
+        np.add.at(change, np.concatenate(end), -1)
+        covered = np.cumsum(change[:-1]) > 0
+        out = []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            mine = covered[a:b]
+            spans = int(np.count_nonzero(np.diff(mine.astype(np.int8), prepend=0) == 1))
+            out.append((int(mine.sum()), spans, hashlib.sha256(data[a:b][~mine].tobytes()).hexdigest()))
+        removed, spans, digests = zip(*out, strict=True)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("name"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)], ["name", "n_removed", "n_spans", "kept"]
+        )
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None = None) -> DataFrame:
@@ -190,12 +329,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
         F.xxhash64("text").alias("brief"),
     ))
     firsts = facts.groupBy("sha").agg(F.min("rank").alias("text_id"), F.first("brief").alias("brief"))
-    crowded = firsts.groupBy("text_id").agg(F.count("*").alias("texts")).where("texts > 1")
-    name = F.when(F.col("texts").isNull(), F.col("text_id")).otherwise(F.col("brief")).alias("name")
-    firsts = firsts.join(crowded, "text_id", "left").select("sha", "text_id", "brief", name)
-
-    def owners(batch: pa.RecordBatch, row: np.ndarray) -> Iterator[np.ndarray]:
-        return (batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("text_id", "name"))
+    crowded = firsts.groupBy("brief").agg(F.count("*").alias("texts")).where("texts > 1")
+    alone = F.col("texts").isNull()  # a text is named by its hash, and by another one if it shares that
+    firsts = firsts.join(crowded, "brief", "left").select("sha", "text_id", "brief", alone.alias("alone"), F.when(alone, F.col("brief")).otherwise(F.xxhash64("sha", "brief")).alias("name"))
 
     def all_triggers(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
         places, triggers = trigger_hashes(RollingHash(data), offsets)
@@ -205,55 +341,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", buckets: int | None
         return triggers[first], name.view(np.uint64), name, name
 
     def open_forms(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
-        *_, row, triggers, forms = _open_phrases(batch, data, offsets, "shared", by_phrase=False)
-        return triggers, forms, *owners(batch, row)
-
-    def open_strings(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Entries:
-        rolling, places, first, last, row, *_ = _open_phrases(batch, data, offsets, "open", by_phrase=True)
-        at = places[_each(first, last)]
-        return rolling.spans(at, at + LENGTH), np.zeros(len(at), np.uint64), *owners(batch, np.repeat(row, last - first + 1))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches, limit=POST_BYTES):
-            rolling = RollingHash(data)
-            places, triggers = trigger_hashes(rolling, offsets)
-            first, last = phrases(places, triggers)
-            lists = batch.column("gone").to_pylist()
-            known = [_values(x or []) for x in lists]
-            row = np.searchsorted(offsets, places[first], side="right") - 1
-            whole = _strings(row, offsets, known.__getitem__, rolling.spans(places[first], places[last] + LENGTH))
-            at = places[_each(first[~whole], last[~whole])]
-            single = _strings(np.searchsorted(offsets, at, side="right") - 1, offsets, known.__getitem__, rolling.spans(at, at + LENGTH))
-            change = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(change, np.concatenate([places[first[whole]], at[single]]), 1)
-            np.add.at(change, np.concatenate([places[last[whole]] + LENGTH, at[single] + LENGTH]), -1)
-            covered = np.cumsum(change[:-1]) > 0
-            out = []
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-                mine = covered[a:b]
-                runs = int(np.count_nonzero(np.diff(mine.astype(np.int8), prepend=0) == 1))
-                out.append((int(mine.sum()), runs, hashlib.sha256(data[a:b][~mine].tobytes()).hexdigest()))
-            removed, spans, digests = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("name"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests)],
-                ["name", "n_removed", "n_spans", "kept"],
-            )
+        lists = batch.column("shared").to_pylist()
+        found = _phrases(data, offsets, lambda i: _values(lists[i] or []))
+        ids, names = (batch.column(c).to_numpy(zero_copy_only=False)[found.row] for c in ("text_id", "name"))
+        return found.triggers, found.forms, ids, names
 
     brief = rows.select(F.xxhash64("text").alias("name"), "text")
     shared = _by_text(_settle(brief, all_triggers, buckets, "sharing"), "open", "gone").select(
         F.col("name").alias("brief"), F.concat("open", "gone").alias("shared")
     )
-    wanted = firsts.join(shared, "brief").select("text_id", "name", "brief", "shared")
-    same = (F.col("rank") == F.col("text_id")) & (F.xxhash64("text") == F.col("brief"))
-    texts = stored(rows.join(wanted, same).select("text_id", "name", "text", "shared"))
+    wanted = firsts.join(shared, "brief")
+    same = (F.xxhash64("text") == F.col("brief")) & (F.col("rank") <= F.col("text_id")) & (F.col("alone") | (F.sha2(F.col("text").cast("binary"), 256) == F.col("sha")))
+    # the texts are written once, in buckets by name; from here on only answers move to them
+    texts = stored_in_buckets(rows.join(wanted, same).select("text_id", "name", "text", "shared"), "name")
     forms = stored(_by_text(_settle(texts, open_forms, buckets, "forms"), "gone", "open"))
-    # only texts with something left to compare, and later only those with something to remove, are read again
     undecided = forms.select("name", "open").where(F.exists("open", lambda b: F.length(b) > 0))
-    strings = _by_text(_settle(texts.select("text_id", "name", "text").join(undecided, "name"), open_strings, buckets, "keys"), "gone")
-    gone = forms.select("name", "gone").union(strings).groupBy("name").agg(F.flatten(F.collect_list("gone")).alias("gone"))
-    gone = gone.where(F.exists("gone", lambda b: F.length(b) > 0))
+    runs = _compare_strings(texts.select("text_id", "name", "text").join(undecided, "name"), buckets)
+    runs = runs.groupBy("name").agg(F.collect_list("runs").alias("runs"))
+    gone = forms.select("name", "gone").join(runs, "name", "full").where(F.exists("gone", lambda b: F.length(b) > 0) | F.col("runs").isNotNull())
     results = texts.select("name", "text").join(gone, "name").mapInArrow(
-        cut, "name bigint, n_removed bigint, n_spans bigint, kept string"
+        _cut, "name bigint, n_removed bigint, n_spans bigint, kept string"
     ).dropDuplicates(["name"])  # repeated rows have one result
 
     known = facts.join(firsts.select("sha", "text_id", "name"), "sha").join(results, "name", "left")

@@ -20,3 +20,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`stored`, but in as many buckets as shuffles have partitions: joins on ``key`` then leave the table where it is."""
+    spark = df.sparkSession
+    path = scratch_path(spark)
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", path).option("compression", "zstd").bucketBy(count, key).format("parquet").saveAsTable(name)
+    return spark.table(name)
