@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from macropanel.llm.scratch import stored
 from macropanel.llm.text_arrays import LETTER, LOWER, MULTIPLIER, RollingHash, mixed, powers, span_hashes, text_slices, word_bounds
 
 # Offsets of the words a seed reads; the ones between may differ. Together they hit every 13 words with up to 2 changed.
@@ -230,3 +231,18 @@ def benchmark_leaks(spark: SparkSession, items: DataFrame, part_words: int = PAR
 
     searchers = [searcher(number) for number in range(parts)]
     return lambda text: F.concat(*(search(text) for search in searchers))
+
+
+def without_common_items(found: DataFrame, share: float = 0.001, least: int = 10) -> DataFrame:
+    """``found`` with its column ``leaks`` freed of short items that are ordinary phrases rather than leaks.
+
+    An item of fewer than ``WINDOW`` words is common when more than ``share`` of all rows, and more than ``least`` rows, hold
+    it. Longer items always count.
+    """
+    found = stored(found)
+    short = F.array_distinct(F.transform(F.filter("leaks", lambda x: x["words"] < WINDOW), lambda x: x["item_id"]))
+    holders = found.select(F.explode(short).alias("item_id")).groupBy("item_id").agg(F.count("*").alias("rows"))
+    common = [r.item_id for r in holders.where(F.col("rows") > max(least, share * found.count())).collect()]  # at most one for each item
+    if not common:
+        return found
+    return found.withColumn("leaks", F.filter("leaks", lambda x: (x["words"] >= WINDOW) | ~x["item_id"].isin(common)))

@@ -7,19 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macropanel.llm.collocations import collocations
-from macropanel.llm.decontamination import benchmark_leaks
+from macropanel.llm.decontamination import benchmark_leaks, without_common_items
 from macropanel.llm.near_duplicates import near_duplicate_components
 from macropanel.llm.personal_data import KINDS, personal_data_spans
 from macropanel.llm.quality import Neighbourhood, fit_quality, quality_score
 from macropanel.llm.repeats import remove_repeats
 from macropanel.llm.scratch import scratch_path
-from macropanel.llm.secrets import RULES, scan_unseen
+from macropanel.llm.secrets import RULES, scan_into_store
 from macropanel.llm.segmentation import Pieces, load_pieces, with_encodings
 from macropanel.llm.sharding import stratified_shards
 from macropanel.llm.spans import digest_columns, spans_by_text, text_key
 from macropanel.llm.token_files import read_token_files, token_summary, write_token_files
 from macropanel.llm.toxicity import fit_toxicity, toxic_passages
 from macropanel.llm.weighted_fingerprints import edit_sensitivity
+from macropanel.plans.panel import Panel
 from macropanel.session import ship_package
 
 SHARDS = 16
@@ -78,14 +79,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document repeats, whole or in part, and whether there are any."""
     find = benchmark_leaks(spark, corpus_table(spark, folder, "benchmark"))
-    found = corpus_table(spark, folder).select("doc_id", find(F.col("text")).alias("leaks"))
+    found = without_common_items(corpus_table(spark, folder).select("doc_id", find(F.col("text")).alias("leaks")))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per kind, a digest of the places, and the places."""
+def secret_spans(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Secrets in every document: counts per kind, a digest of the places, and the places.
+
+    Texts that an earlier run over the folder has scanned are not scanned again.
+    """
     docs = corpus_table(spark, folder)
-    found, _ = scan_unseen(docs)
+    found = scan_into_store(docs, store or Panel(spark, folder).store_dir("secret_scans"))
     kinds = [*RULES]
     by_text = spans_by_text(found.withColumn("is_base", F.lit(True)), ["start", "rank"], kinds)
     paths = docs.select("doc_id", text_key(F.col("text")).alias("key"))
