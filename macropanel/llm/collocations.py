@@ -1,12 +1,12 @@
 """Frequent phrases of two to four words, counted as a weighted de Bruijn graph.
 
 From every word on, the longest phrase within its piece of text (four words, fewer at the end of the piece) is an edge
-of the graph, weighted by how often it comes. Edges that follow each other travel as one path. The count of a shorter
-phrase is the weight that flows through its node: that of all edges which begin with it, those at piece ends included.
+of the graph, weighted by how often it comes. The count of a shorter phrase is the weight that flows through its node:
+that of all edges which begin with it, those at piece ends included.
 
-A first pass counts all phrases in a sketch of fixed size that never counts too few. An edge ends, as at the end of a
-piece, before the word that makes it too rare for a frequent phrase. This saves work and changes no count; the larger
-the corpus, the more rare phrases share a cell with others and stay.
+A first pass counts all phrases by their hashes, spread over all tasks, and never counts too few. An edge ends, as at the
+end of a piece, before the word that makes it too rare for a frequent phrase. So rare phrases, nearly all there are in a
+large corpus, are never written out as text; this saves work and changes no count.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from macropanel.llm.scratch import stored
 from macropanel.llm.text_arrays import LOWER, MULTIPLIER, mixed, span_hashes, text_slices, word_bounds
 
-CELL_BITS, BLOCK_BITS = 24, 16
+CELL_BITS, PART_BITS = 35, 11  # cells for hashes, and the parts that they are counted in
+INNER_BITS = CELL_BITS - PART_BITS
+HELD = 1 << 23
+BITS_EACH, PROBES, LEAST_BITS = 16, 4, 24
 TEXT_BYTES = 4 << 20
-STEP = 60_000
 LONGEST = 4
 
 PIECE_END = np.zeros(256, dtype=bool)
@@ -33,7 +35,7 @@ IN_WORD[[9, 32]] = False
 
 
 class Words:
-    """The words of a slice of texts in lower case: places, which ones have a successor in their piece, and sketch cells."""
+    """The words of a slice of texts in lower case: places, which ones have a successor in their piece, and phrase hashes."""
 
     def __init__(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
         self.data = LOWER[data]
@@ -51,55 +53,105 @@ class Words:
             self.fits.append(np.append(self.fits[-1][1:], False) & self.goes_on)
             self.hashes.append(mixed(self.hashes[-1] * np.uint64(MULTIPLIER) + np.append(words[size:], np.zeros(min(size, len(words)), np.uint64))))
 
-    def cells(self, size: int) -> np.ndarray:
-        """Sketch cells of the phrases of ``size`` words."""
-        return (mixed(self.hashes[size - 1]) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-
 
 def hash_text(text: str) -> int:
     data = np.frombuffer(text.encode(), np.uint8)
     return int(span_hashes(data, np.zeros(1, np.int64), np.array([len(data)]))[0])
 
 
-def _sketch(docs: DataFrame, least: int) -> np.ndarray:
-    """For every cell, whether a phrase in it may come ``least`` times."""
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return mixed(hashes) >> np.uint64(64 - CELL_BITS)
+
+
+def _tallied(cells: np.ndarray) -> pa.RecordBatch:
+    """Counts of ``cells`` by part: the steps from each cell to the next (lower and upper bytes) and counts up to 255."""
+    cells = np.sort(cells)
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    counts = np.minimum(np.diff(np.append(first, len(cells))), 255).astype(np.uint8)
+    cells = cells[first]
+    bounds = np.searchsorted(cells, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(INNER_BITS))
+    inner = (cells & np.uint64((1 << INNER_BITS) - 1)).astype(np.int64)
+    steps = np.diff(inner, prepend=0)
+    heads = bounds[:-1][bounds[1:] > bounds[:-1]]
+    steps[heads] = inner[heads]
+
+    def column(values: np.ndarray) -> pa.Array:
+        places = (bounds * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(places), pa.py_buffer(values)])
+
+    columns = [pa.array(np.arange(len(bounds) - 1, dtype=np.int32)), column(steps.astype("<u2")), column((steps >> 16).astype(np.uint8)), column(counts)]
+    return pa.RecordBatch.from_arrays(columns, ["part", "low", "high", "counts"])
+
+
+class CellFilter:
+    """A Bloom filter of cells. Those of one part have a stretch of bits of their own, so parts can be filled apart."""
+
+    def __init__(self, bits: int, packed: np.ndarray):
+        self.bits, self.packed = bits, packed
+
+    @staticmethod
+    def places(cells: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+        """The bits of each cell within its part's stretch."""
+        spread = mixed(cells + np.uint64(MULTIPLIER))
+        step = (spread >> np.uint64(32)) | np.uint64(1)
+        for probe in range(PROBES):
+            yield (spread + np.uint64(probe) * step) & np.uint64((1 << bits - PART_BITS) - 1)
+
+    def holds(self, cells: np.ndarray) -> np.ndarray:
+        found = np.ones(len(cells), dtype=bool)
+        start = (cells >> np.uint64(INNER_BITS)) << np.uint64(self.bits - PART_BITS)
+        for place in self.places(cells, self.bits):
+            at = start + place
+            found &= (self.packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
+
+
+def _frequent_cells(docs: DataFrame, least: int) -> CellFilter:
+    """The cells whose phrases may come ``least`` times; its size goes by their number, not by that of all phrases."""
     least = min(least, 255)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, dtype=np.uint16)
+        held, size = [], 0
         for rows, data, offsets in text_slices(batches):
             words = Words(rows, data, offsets)
-            for size in range(1, LONGEST + 1):
-                used = words.cells(size)[words.fits[size - 1]]
-                for at in range(0, len(used), STEP):  # so that no count can pass 16 bits
-                    part = used[at : at + STEP]
-                    np.add.at(cells, part, np.uint16(1))
-                    cells[part] = np.minimum(cells[part], least)
-        for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
-            used = np.flatnonzero(part)
-            if len(used):
-                sparse = len(used) * 3 < len(part)
-                names = used.astype("<u2").tobytes() if sparse else b""
-                counts = (part[used] if sparse else part).astype(np.uint8).tobytes()
-                yield pa.RecordBatch.from_pylist([{"block": block, "cells": names, "counts": counts}], layout)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+            held += [_cells(h[fits]) for h, fits in zip(words.hashes, words.fits, strict=True)]
+            size += sum(map(len, held[-LONGEST:]))
+            if size >= HELD:
+                yield _tallied(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield _tallied(np.concatenate(held))
+
+    def add(part: pa.Table) -> pa.Table:
+        counted = []
+        for row in part.to_pylist():
+            steps = np.frombuffer(row["low"], "<u2") + (np.frombuffer(row["high"], np.uint8).astype(np.int64) << 16)
+            counted.append((np.cumsum(steps) << 8 | np.frombuffer(row["counts"], np.uint8)).astype(np.uint32))
+        counted = np.sort(np.concatenate(counted))
+        cells = counted >> 8
+        first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[: len(cells)])
+        often = np.add.reduceat(counted & 255, first, dtype=np.int64) >= least if len(first) else np.empty(0, bool)
+        return pa.table({"part": part["part"][:1], "cells": pa.array([cells[first][often].astype("<u4").tobytes()], pa.binary())})
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                counts = total.setdefault(row["block"], np.zeros(1 << BLOCK_BITS, dtype=np.int64))
-                places = np.frombuffer(row["cells"], "<u2") if row["cells"] else slice(None)
-                counts[places] += np.frombuffer(row["counts"], np.uint8)
-        for block, counts in total.items():
-            yield pa.RecordBatch.from_pylist([{"block": block, "cells": b"", "counts": np.packbits(counts >= least).tobytes()}], layout)
-
-    layout = pa.schema([("block", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary())])
-    kind = "block int, cells binary, counts binary"
-    parts = docs.mapInArrow(tally, kind).repartition("block").mapInArrow(add, kind)
-    often = np.zeros(1 << CELL_BITS, dtype=bool)
-    for block, _, bits in parts.collect():  # 2 MB at most, however large the corpus
-        often[block << BLOCK_BITS : (block + 1) << BLOCK_BITS] = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
-    return often
+                cells = np.frombuffer(row["cells"], "<u4").astype(np.uint64) + np.uint64(row["part"] << INNER_BITS)
+                stretch = np.zeros(1 << bits - PART_BITS, dtype=bool)
+                for place in CellFilter.places(cells, bits):
+                    stretch[place] = True
+                packed = np.packbits(stretch, bitorder="little").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([row["part"]], pa.int32()), pa.array([packed], pa.binary())], ["part", "cells"])
+
+    tallies = docs.mapInArrow(tally, "part int, low binary, high binary, counts binary")
+    parts = stored(tallies.groupBy("part").applyInArrow(add, "part int, cells binary"))
+    number = (parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) // 4
+    bits = max(LEAST_BITS, (number * BITS_EACH - 1).bit_length())
+    packed = np.zeros(1 << bits - 3, dtype=np.uint8)
+    size = len(packed) >> PART_BITS
+    for part, stretch in parts.mapInArrow(flag, "part int, cells binary").toLocalIterator():
+        packed[part * size : (part + 1) * size] = np.frombuffer(stretch, np.uint8)
+    return CellFilter(bits, packed)
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -111,48 +163,35 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pc.replace_substring_regex(strings, r"[ \t]+", " ")
 
 
-def _paths_of(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last words of the paths and their numbers of edges, which begin at a path's first words.
-
-    An edge is the longest phrase from a word on that may be frequent. The next one belongs to the same path when
-    both have ``LONGEST`` words or both end at the same word.
-    """
-    size = np.zeros(len(words.row), dtype=np.int64)
-    for n in range(1, LONGEST + 1):
-        size += (size == n - 1) & words.fits[n - 1] & known[words.cells(n)]
-    end = np.arange(len(size)) + size
-    edge = size > 1
-    along = edge[:-1] & edge[1:] & ((end[1:] == end[:-1]) | ((size[:-1] == LONGEST) & (size[1:] == LONGEST)))
-    first = np.flatnonzero(edge & ~np.append(False, along))
-    last = np.flatnonzero(edge & ~np.append(along, False))
-    return first, end[last] - 1, last - first + 1
-
-
-def _paths(docs: DataFrame, often: np.ndarray) -> DataFrame:
-    """``lang, edges, phrase, times``: paths, frequent words (with 0 edges), and the number of all words (-1)."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(often))
+def _edges(docs: DataFrame, often: CellFilter) -> DataFrame:
+    """``lang, words, phrase, times``: edges of two words and more, frequent words, and the number of all words (0)."""
+    bits, shared = often.bits, docs.sparkSession.sparkContext.broadcast(often.packed)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).view(bool)
+        known = CellFilter(bits, shared.value)
         for rows, data, offsets in text_slices(batches, limit=TEXT_BYTES):
             words = Words(rows, data, offsets)
-            first, last, edges = _paths_of(words, known)
-            single = np.flatnonzero(known[words.cells(1)])
             totals = np.bincount(words.language, minlength=len(words.languages))
-            yield counted(words.languages, np.arange(len(totals)), np.full(len(totals), -1), pa.array([""] * len(totals), pa.large_string()), totals)
-            edges = np.concatenate([edges, np.zeros(len(single), np.int64)])
-            spans = np.concatenate([first, single]), np.concatenate([last, single])
-            names = span_hashes(words.data, words.starts[spans[0]], words.ends[spans[1]]) + mixed((edges * len(words.languages) + words.language[spans[0]]).astype(np.uint64))
-            _, at, times = np.unique(names, return_index=True, return_counts=True)
-            a, b = spans[0][at], spans[1][at]
-            yield counted(words.languages, words.language[a], edges[at], _strings(words.data, words.starts[a], words.ends[b]), times)
-
-    def counted(languages: pa.Array, language: np.ndarray, edges: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-        columns = [languages.take(pa.array(language)).cast(pa.string()), pa.array(edges, pa.int32()), phrases.cast(pa.string()), pa.array(times, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "edges", "phrase", "times"])
-
-    found = docs.mapInArrow(emit, "lang string, edges int, phrase string, times bigint")
-    return found.groupBy("lang", "edges", "phrase").agg(F.sum("times").alias("times"))
+            yield counted(words.languages, np.arange(len(totals)), np.zeros(len(totals), np.int64), pa.array([""] * len(totals), pa.large_string()), totals)
+            size, names = np.zeros(len(words.row), dtype=np.int64), np.zeros(len(words.row), dtype=np.uint64)
+            left = single = np.arange(len(size))
+            for n in range(1, LONGEST + 1):
+                left = left[words.fits[n - 1][left]]
+                left = left[known.holds(_cells(words.hashes[n - 1][left]))]
+                size[left], names[left] = n, words.hashes[n - 1][left]
+                single = left if n == 1 else single
+            edge = np.flatnonzero(size > 1)
+            for first, length, name in ((single, np.ones(len(single), np.int64), words.hashes[0][single]), (edge, size[edge], names[edge])):
+                _, at, times = np.unique(name, return_index=True, return_counts=True)
+                a, length = first[at], length[at]
+                yield counted(words.languages, words.language[a], length, _strings(words.data, words.starts[a], words.ends[a + length - 1]), times)
+
+    def counted(languages: pa.Array, language: np.ndarray, sizes: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        columns = [languages.take(pa.array(language)).cast(pa.string()), pa.array(sizes, pa.int32()), phrases.cast(pa.string()), pa.array(times, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "times"])
+
+    found = docs.mapInArrow(emit, "lang string, words int, phrase string, times bigint")
+    return found.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
 
 
 def _part(words: Column, start: int | Column, size: int | Column) -> Column:
@@ -165,14 +204,11 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     ``words`` is the phrase's length; a row of length 0 has the number of all words of a language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    paths = stored(_paths(texts, _sketch(texts, least)))
-    split = paths.where("edges > 0").select("lang", F.split("phrase", " ").alias("path"), "edges", "times")
-    edge = F.transform(F.sequence(F.lit(1), F.col("edges")), lambda at: F.slice("path", at, LONGEST))
-    edges = split.select("lang", F.explode(edge).alias("edge"), "times").groupBy("lang", "edge").agg(F.sum("times").alias("times"))
-    node = F.transform(F.sequence(F.lit(2), F.size("edge")), lambda size: F.struct(_part(F.col("edge"), 1, size).alias("phrase"), size.alias("words")))
+    edges = _edges(texts, _frequent_cells(texts, least)).withColumn("edge", F.split("phrase", " "))
+    sizes = F.sequence(F.least(F.lit(2), F.col("words")), F.col("words"))  # a word alone has no shorter phrases
+    node = F.transform(sizes, lambda size: F.struct(_part(F.col("edge"), 1, size).alias("phrase"), size.alias("words")))
     flow = edges.select("lang", "times", F.inline(node)).groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-    columns = ["lang", "phrase", "words", "times"]
-    return flow.select(columns).union(paths.where("edges < 1").select("lang", "phrase", F.col("edges") + 1, "times")).where((F.col("times") >= least) | (F.col("words") == 0))
+    return flow.select("lang", "phrase", "words", "times").where((F.col("times") >= least) | (F.col("words") == 0))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:

@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from macropanel.llm.collocations import collocations
+from macropanel.llm.collocations import Words, _cells, _frequent_cells, collocations
 from macropanel.llm.periodic_runs import periodic_runs, run_summary, runs_of
-from macropanel.llm.text_arrays import span_hashes
+from macropanel.llm.text_arrays import span_hashes, text_slices
 from macropanel.llm.token_coder import decode_block, encode_block
 from macropanel.llm.token_files import read_token_files, token_summary, write_token_files
 from macropanel.session import ship_package
@@ -63,6 +64,18 @@ def test_collocations_equal_brute_force(docs, rows, least, top):
     assert got == counted_collocations(rows, least, top) and len(got) > 20
 
 
+def test_phrase_filter_grows_with_frequent_phrases_alone(spark):
+    ship_package(spark)
+    texts = [(" ".join(f"w{n * 300 + i}" for i in range(300)) + ". New York",) for n in range(1000)]  # made-up rare words
+    often = _frequent_cells(spark.createDataFrame(texts, "text string").selectExpr("'en' lang", "text").repartition(3), 30)
+    rows = pa.RecordBatch.from_pylist([{"lang": "en", "text": texts[0][0]}])
+    [(_, data, offsets)] = text_slices(iter([rows]))
+    words = Words(rows, data, offsets)
+    held = [often.holds(_cells(h[fits])) for h, fits in zip(words.hashes, words.fits, strict=True)]
+    assert [int(h.sum()) for h in held] == [2, 1, 0, 0] and held[0][-2:].all() and held[1][-1]
+    assert len(often.packed) == 2 << 20
+
+
 def runs_by_comparison(words):
     """Every longest stretch with each period, without those that have a smaller one."""
     out, n = [], len(words)
