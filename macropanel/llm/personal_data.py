@@ -23,7 +23,7 @@ NUMBER = r"(?<![0-9A-Za-z])[0-9][\x20().0-9-]{6,}[0-9](?![0-9A-Za-z])"
 CUES = r"(?i)\b(?:phone|call|tel|mobile|cell|fax|card|visa|account|e?mail|contact|address|host|ssn|passport|reach|text)\b"
 THINGS = r"(?i)\b(?:orders?|invoice|ticket|case|ref|id|number|serial|item|sku|timestamp|epoch|version|build|bytes|total|log)\b"
 FEATURES = ["digits", "others", "groups", "plus", "at", "dots", "luhn", "octets", "cue", "thing", "line"]
-SAMPLE, PRECISION = 20_000, 0.99
+PRECISION = 0.99
 YEAR = "(?:19|20)[0-9]{2}"
 # Whole numbers that are no personal data: dates, spans of years, decimals, versions.
 HARMLESS = "^(?:" + "|".join((
@@ -114,12 +114,13 @@ def _examples(spark: SparkSession) -> DataFrame:
     return personal_data_candidates(texts.select("key", "text")).join(texts.select("key", "label"), "key")
 
 
-def personal_data_spans(texts: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
+def personal_data_spans(texts: DataFrame, precision: float = PRECISION) -> DataFrame:
     """``key, kind, start, end, is_base``: candidates of valid form, and others that the trees hold to be as good.
 
-    The trees learn which formats and contexts go with personal data from up to ``sample`` candidates that are of
-    valid form, part of one, or harmless, and from as much weight of examples. Other numbers may be either, so they
-    neither teach nor count as errors. A quarter is kept apart; there the least probability is sought above which
+    The trees learn which formats and contexts go with personal data from all candidates that are of valid form,
+    part of one, or harmless, and from as much weight of examples. Candidates with the same features count as one row
+    with their number as its weight, so there are few rows however large the corpus. Other numbers may be either, so
+    they neither teach nor count as errors. A quarter is kept apart; there the least probability is sought above which
     the share of personal data is ``precision``, harmless ones apart, as none of them is ever reported. Candidates that overlap a valid one are part of it and not reported
     again. Null and empty texts have no candidates.
     """
@@ -131,13 +132,13 @@ def personal_data_spans(texts: DataFrame, sample: int = SAMPLE, precision: float
         return base
     mix = F.xxhash64("key", "start", "end", "kind")
     told = rows.where("is_base or touches or harmless").withColumn("label", (F.col("is_base") | F.col("touches")).cast("double"))
-    chosen = told.orderBy(mix, "key", "start", "end", "kind").limit(sample)
-    columns = [*FEATURES, "label", "harmless", (F.pmod(mix, F.lit(4)) == 0).alias("apart")]
-    known = chosen.select(*columns, F.lit(False).alias("example"))
-    known = stored(known.union(_examples(texts.sparkSession).select(*columns, F.lit(True))))
-    found, examples = known.agg(F.count_if(~F.col("example")), F.count_if("example")).first()
+    kinds = [*FEATURES, "label", "harmless", (F.pmod(mix, F.lit(4)) == 0).alias("apart")]
+    columns = [*FEATURES, "label", "harmless", "apart", "times"]
+    examples = _examples(texts.sparkSession).select(*kinds, F.lit(1).cast("long").alias("times"), F.lit(True).alias("example"))
+    known = stored(told.groupBy(*kinds).agg(F.count(F.lit(1)).alias("times")).select(*columns, F.lit(False).alias("example")).union(examples))
+    found, made_up = known.agg(F.sum(F.when(~F.col("example"), F.col("times"))), F.count_if("example")).first()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    weight = F.when(F.col("example"), max(1.0, found / examples)).otherwise(1.0)
+    weight = F.when(F.col("example"), max(1.0, (found or 0) / made_up)).otherwise(F.col("times").cast("double"))
     known = assembler.transform(known.withColumn("weight", weight))
     model = GBTClassifier(maxIter=12, maxDepth=5, maxBins=32, stepSize=0.3, seed=7, weightCol="weight").fit(known.where("not apart"))
     chance = F.floor(vector_to_array("probability").getItem(1) * 200) / 200
