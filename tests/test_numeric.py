@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from macropanel.numeric import additive as A
-from macropanel.numeric.boosting import fit_boosted, predict_margin
+from macropanel.numeric.boosting import fit_boosted, fit_boosted_many, predict_margin
 from macropanel.numeric.logistic import balanced_weights, fit_logistic
 from macropanel.numeric.regression import adf_test, betainc, f_sf, granger_f, mackinnon_p
 from macropanel.numeric.stl import stl
@@ -132,3 +132,20 @@ def test_interval_noise_only_width():
     assert np.max(np.abs((hi - lo) / want - 1)) < 0.08
     point, _, _ = A.point_forecast(params, fsec)
     assert np.max(np.abs((hi + lo) / 2 - point)) < 0.05 * want
+
+
+def test_boosted_fits_together_equal_single_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    fits = []
+    for n in [2, 5, 9, 17, 40, 41, 64, 128, 150, 30]:
+        X = np.round(rng.normal(5, 2, (n, 7)), 1)
+        X[:, 3] = 2 * X[:, 2]  # features that order the rows alike
+        y = (X[:, 0] + X[:, 2] + rng.normal(0, 2, n) > 10).astype(float)
+        y[:2] = 0, 1
+        fits.append((X, y))
+    single, alone = [fit_boosted(*f) for f in fits], []
+    monkeypatch.setattr("macropanel.numeric.boosting.fit_boosted", lambda X, y, **_: alone.append(len(y)) or fit_boosted(X, y))
+    for (base, trees), (base_many, trees_many) in zip(single, fit_boosted_many(fits), strict=True):
+        assert base == base_many and len(trees) == len(trees_many)
+        assert all(np.array_equal(a, b) for one, many in zip(trees, trees_many, strict=True) for a, b in zip(one, many, strict=True))
+    assert alone == [150]
