@@ -47,7 +47,8 @@ class Words:
         self.goes_on[:-1] = (self.row[1:] == self.row[:-1]) & (piece[self.starts[1:]] == piece[self.starts[:-1]]) if len(piece) else False
         words = span_hashes(self.data, self.starts, self.ends)
         names = np.array([hash_text(x) for x in self.languages.to_pylist()], dtype=np.uint64)
-        self.hashes = [words ^ names[self.language]]  # of the phrases of 1, 2, .. words from each word on
+        # mixed once more, as the name of a language may be a word too
+        self.hashes = [mixed(words + mixed(names)[self.language])]  # of the phrases of 1, 2, .. words from each word on
         self.fits = [np.ones(len(words), dtype=bool)]
         for size in range(1, LONGEST):
             self.fits.append(np.append(self.fits[-1][1:], False) & self.goes_on)

@@ -64,6 +64,14 @@ def test_collocations_equal_brute_force(docs, rows, least, top):
     assert got == counted_collocations(rows, least, top) and len(got) > 20
 
 
+def test_words_that_name_languages_are_told_apart(spark):
+    ship_package(spark)
+    rng = random.Random(4)  # made-up texts
+    rows = [(i, " ".join(rng.choices(["en", "fr", "und", "x"], k=40)), rng.choice(["en", "fr", None])) for i in range(60)]
+    got = collocations(spark.createDataFrame(rows, "doc_id int, text string, lang string").coalesce(1)).collect()
+    assert sorted(map(tuple, got)) == counted_collocations(rows, 30, 2000) and len(got) > 10
+
+
 def test_phrase_filter_grows_with_frequent_phrases_alone(spark):
     ship_package(spark)
     texts = [(" ".join(f"w{n * 300 + i}" for i in range(300)) + ". New York",) for n in range(1000)]  # made-up rare words
