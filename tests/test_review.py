@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from macropanel.operators import review as R
 from macropanel.sources.tables import SCHEMAS
 from macropanel.streaming.review_log import current_results, start_review_ingest
@@ -55,3 +57,11 @@ def test_streaming_ingest_appends_each_attempt_once(spark):
     q.awaitTermination(120)
     assert spark.read.parquet(log_dir).count() == 7
     assert len(first) == 1 and len(current_results(spark, log_dir).collect()) == 2
+
+
+def test_documents_are_labelled_on_all_cores(spark, tmp_path):
+    rows = [(i, dt.date(2020, 1, 1), "made up") for i in range(200)]
+    prompts = spark.createDataFrame(rows, "series_id long, date date, prompt string").coalesce(1)
+    label = {"stated_emphasis": "mixed", "agreement_verdict": "aligned"}
+    done = R.label_and_save(prompts, lambda _: label, tmp_path.as_uri(), "run")
+    assert done.select(F.spark_partition_id()).distinct().count() > 1 and len(list(tmp_path.glob("run-*.parquet"))) == 200
