@@ -127,3 +127,11 @@ def test_backtest_cutoffs(spark):
     last, first = days[-1], days[0]
     want = [last - dt.timedelta(days=180 * (i + 1)) for i in range(100) if (last - dt.timedelta(days=180 * (i + 1)) - first).days >= 2555]
     assert cut == sorted(want)
+
+
+def test_costly_work_is_spread_after_a_grouping_by_the_same_key(spark):
+    from macropanel.session import compute_partitions, spread_evenly
+
+    grouped = spark.range(1000).withColumnRenamed("id", "series_id").groupBy("series_id").count()
+    used = spread_evenly(grouped, "series_id").select(F.spark_partition_id()).distinct().count()
+    assert used == compute_partitions(spark)
