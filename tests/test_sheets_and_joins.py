@@ -97,3 +97,27 @@ def test_nearest_match_band_and_ties(spark):
     )
     got = {r.pos: (r.meeting_date, r.gap_days) for r in D.nearest_match(links, events).collect()}
     assert got == {0: (dt.date(2020, 1, 15), 5), 2: (dt.date(2020, 5, 7), -3)}
+
+
+def test_nearest_match_equals_brute_force(spark):
+    rng, first = random.Random(11), dt.date(1969, 12, 1)
+    met = [(s, first + dt.timedelta(days=rng.randrange(400))) for s in (1, 2) for _ in range(25)]
+    found = [(s, "1969-1970", i, "t", "u", first + dt.timedelta(days=rng.randrange(400))) for s in (1, 2) for i in range(80)]
+    links = spark.createDataFrame(found, "series_id long, fiscal_year string, pos int, text string, href string, link_date date")
+    expected = {}
+    for s, _, pos, _, _, day in found:
+        near = [(abs((d - day).days), d) for k, d in met if k == s and abs((d - day).days) <= 5]
+        if near:
+            expected[s, pos] = min(near)[1]
+    got = D.nearest_match(links, spark.createDataFrame(met, "series_id long, date date")).collect()
+    assert {(r.series_id, r.pos): r.meeting_date for r in got} == expected and len(got) == len(expected)
+
+
+def test_links_of_one_catalog_file_are_dealt_to_many_tasks(spark):
+    made = '{"2019-2020": [{"text": "a", "href": "b"}, {"text": "c", "href": "d"}]}'
+    catalogs = spark.range(40).select(
+        F.col("id").alias("catalog_id"), F.col("id").alias("series_id"), F.current_timestamp().alias("crawled_at"), F.lit(made).alias("catalog_json")
+    ).coalesce(1)
+    links = D.latest_links(catalogs)
+    assert links.count() == 80
+    assert links.select(F.spark_partition_id()).distinct().count() > 4
