@@ -120,9 +120,10 @@ def personal_data_spans(texts: DataFrame, precision: float = PRECISION) -> DataF
     The trees learn which formats and contexts go with personal data from all candidates that are of valid form,
     part of one, or harmless, and from as much weight of examples. Candidates with the same features count as one row
     with their number as its weight, so there are few rows however large the corpus. Other numbers may be either, so
-    they neither teach nor count as errors. A quarter is kept apart; there the least probability is sought above which
-    the share of personal data is ``precision``, harmless ones apart, as none of them is ever reported. Candidates that overlap a valid one are part of it and not reported
-    again. Null and empty texts have no candidates.
+    they neither teach nor count as errors. Every candidate also judges: trees that learn from one half tell their
+    probabilities for the other, and over both the least one is sought above which the share of personal data is
+    ``precision``, harmless ones apart, as none of them is ever reported. The trees that then decide learn from all. Candidates that
+    overlap a valid one are part of it and not reported again. Null and empty texts have no candidates.
     """
     rows = stored(personal_data_candidates(texts))
     rows = rows.withColumn("touches", _touches_base(rows))
@@ -132,17 +133,19 @@ def personal_data_spans(texts: DataFrame, precision: float = PRECISION) -> DataF
         return base
     mix = F.xxhash64("key", "start", "end", "kind")
     told = rows.where("is_base or touches or harmless").withColumn("label", (F.col("is_base") | F.col("touches")).cast("double"))
-    kinds = [*FEATURES, "label", "harmless", (F.pmod(mix, F.lit(4)) == 0).alias("apart")]
-    columns = [*FEATURES, "label", "harmless", "apart", "times"]
+    kinds = [*FEATURES, "label", "harmless", (F.pmod(mix, F.lit(2)) == 0).alias("half")]
+    columns = [*FEATURES, "label", "harmless", "half", "times"]
     examples = _examples(texts.sparkSession).select(*kinds, F.lit(1).cast("long").alias("times"), F.lit(True).alias("example"))
     known = stored(told.groupBy(*kinds).agg(F.count(F.lit(1)).alias("times")).select(*columns, F.lit(False).alias("example")).union(examples))
     found, made_up = known.agg(F.sum(F.when(~F.col("example"), F.col("times"))), F.count_if("example")).first()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     weight = F.when(F.col("example"), max(1.0, (found or 0) / made_up)).otherwise(F.col("times").cast("double"))
     known = assembler.transform(known.withColumn("weight", weight))
-    model = GBTClassifier(maxIter=12, maxDepth=5, maxBins=32, stepSize=0.3, seed=7, weightCol="weight").fit(known.where("not apart"))
+    trees = GBTClassifier(maxIter=12, maxDepth=5, maxBins=32, stepSize=0.3, seed=7, weightCol="weight")
+    one, other = known.where("half"), known.where("not half")
+    judged = trees.fit(one).transform(other).union(trees.fit(other).transform(one))
     chance = F.floor(vector_to_array("probability").getItem(1) * 200) / 200
-    held = model.transform(known.where("apart and not harmless")).groupBy(chance.alias("chance")).agg(
+    held = judged.where("not harmless").groupBy(chance.alias("chance")).agg(
         F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     )
     above = Window.orderBy(F.desc("chance"))  # at most 201 rows
@@ -150,7 +153,7 @@ def personal_data_spans(texts: DataFrame, precision: float = PRECISION) -> DataF
     least = good.where(F.col("share") >= precision).agg(F.min("chance")).first()[0]
     if least is None:
         return base
-    rest = model.transform(assembler.transform(unknown)).where(chance >= least)
+    rest = trees.fit(known).transform(assembler.transform(unknown)).where(chance >= least)
     return base.union(rest.select("key", "kind", "start", "end", "is_base"))
 
 
