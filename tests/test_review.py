@@ -1,11 +1,14 @@
 """The review log: current results, resuming, and continuous ingestion."""
 
+import contextlib
 import datetime as dt
+import io
 import tempfile
 
 from pyspark.sql import functions as F
 
 from macropanel.operators import review as R
+from macropanel.operators.documents import minutes_corpus
 from macropanel.sources.tables import SCHEMAS
 from macropanel.streaming.review_log import current_results, start_review_ingest
 
@@ -65,3 +68,37 @@ def test_documents_are_labelled_on_all_cores(spark, tmp_path):
     label = {"stated_emphasis": "mixed", "agreement_verdict": "aligned"}
     done = R.label_and_save(prompts, lambda _: label, tmp_path.as_uri(), "run")
     assert done.select(F.spark_partition_id()).distinct().count() > 1 and len(list(tmp_path.glob("run-*.parquet"))) == 200
+
+
+def test_documents_meet_their_reviews_without_being_sorted(spark):
+    day = dt.date(2020, 1, 5)
+    pages = spark.createDataFrame([(7, "<body>Food prices rose.</body>"), (8, "<body>Other</body>")], "page_id long, html string")
+    chosen = spark.createDataFrame([(1, day, "u", 7)], "series_id long, meeting_date date, url string, page_id long")
+    events = spark.createDataFrame([("p", 1, "hike")], "path string, row_no int, decision string")
+    scores = ", ".join(f"score_{g} double" for g in ("core", "food", "fuel", "headline"))
+    drivers = spark.createDataFrame(
+        [(1, "p", 1, day, "food", "cpi_food_yoy", 0.1, 0.4, 0.0, 0.0)],
+        f"series_id long, path string, row_no int, date date, dominant_group string, dominant_feature string, {scores}",
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every side were large
+    try:
+        corpus = minutes_corpus(chosen, pages)
+        assert "SortMergeJoin" not in plan(corpus)
+        # the meetings' decisions may be sorted, the documents not
+        documents = R.attribution_documents(drivers, events, corpus)
+        assert plan(documents).count("SortMergeJoin") == 1
+        pending = R.pending_work(documents, R.review_results_current(sample_log(spark).where("false")))
+        assert plan(pending).count("SortMergeJoin") == 1
+        assert [(r.actual_decision, r.text) for r in pending.collect()] == [("hike", "Food prices rose.")]
+        assert R.pending_work(documents, R.review_results_current(sample_log(spark))).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def plan(df):
+    """The physical plan, one operator a line."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
