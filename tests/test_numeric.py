@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from macropanel.numeric import additive as A
-from macropanel.numeric.boosting import fit_boosted, fit_boosted_many, predict_margin
+from macropanel.numeric.boosting import coalition_margins, fit_boosted, fit_boosted_many, predict_margin
 from macropanel.numeric.logistic import balanced_weights, fit_logistic
 from macropanel.numeric.regression import adf_test, betainc, f_sf, granger_f, mackinnon_p
 from macropanel.numeric.stl import stl
@@ -149,3 +149,18 @@ def test_boosted_fits_together_equal_single_ones(monkeypatch):
         assert base == base_many and len(trees) == len(trees_many)
         assert all(np.array_equal(a, b) for one, many in zip(trees, trees_many, strict=True) for a, b in zip(one, many, strict=True))
     assert alone == [150]
+
+
+def test_mixed_rows_share_walks_of_the_trees(monkeypatch):
+    rng = np.random.default_rng(6)
+    X = np.round(rng.normal(size=(60, 7)), 1)
+    base, trees = fit_boosted(X, (X[:, 0] + X[:, 5] > 0.3).astype(float))
+    other, taken = np.median(X, axis=0), (np.arange(128)[:, None] >> np.arange(7)) & 1 == 1
+    mixed = np.where(taken[None], X[:, None], other).reshape(-1, 7)
+    got = coalition_margins(X, other, taken, base, trees)
+    assert np.array_equal(got.ravel(), predict_margin(mixed, base, trees))
+    walked = []
+    monkeypatch.setattr("macropanel.numeric.boosting.np.ones", lambda shape, **_: walked.append(shape) or np.full(shape, True))
+    again = coalition_margins(np.repeat(X, 20, axis=0), other, taken, base, trees)
+    coalition_margins(X, other, taken, base, trees)
+    assert np.array_equal(again, np.repeat(got, 20, axis=0)) and walked[0] == walked[1]
