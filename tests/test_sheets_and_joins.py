@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.operators import documents as D
 from macropanel.operators.indices import index_monthly
 from macropanel.operators.joins import asof_backward
-from macropanel.operators.sheets import data_start, non_blank_rows
+from macropanel.operators.sheets import data_start, first_rows, non_blank_rows
 
 CELLS = "series_id long, path string, row_no int, cells array<string>, ingested_at timestamp"
 
@@ -35,6 +35,15 @@ def test_data_start_matches_brute_force(spark):
     assert got == expected
 
 
+def test_few_rows_of_a_workbook_are_left_to_sort(spark):
+    rows = spark.range(0, 4000, 1, 2).selectExpr("if(id % 1000 = 0, null, concat('wb', id % 2)) as path", "cast(4000 - id div 4 as int) as row_no")
+    left = first_rows(rows, 3)
+    assert left.count() <= 2 * 3 * 3  # two tasks with a batch each, three paths (null is one), three rows
+    for path in ("wb0", "wb1"):
+        least = sorted(r.row_no for r in rows.where(F.col("path") == path).collect())[:3]  # repeated rows count
+        assert sorted(r.row_no for r in left.where(F.col("path") == path).collect())[:3] == least
+
+
 def _observations(spark, rows):
     return spark.createDataFrame(rows, "series_id long, path string, row_no int, date date, component string, value double")
 
